@@ -22,7 +22,7 @@ def _kept_parts(summary: Column, separator: str) -> Column:
 
 
 def _int_text(text: Column) -> Column:
-    return F.try_cast(F.try_cast(strip_ws(text), "decimal(38,0)"), "bigint")
+    return strip_ws(text).try_cast("decimal(38,0)").try_cast("bigint")
 
 
 def report_items(summary: Column) -> Column:
@@ -90,7 +90,7 @@ def _json_qty(v: Column) -> Column:
     return (
         F.when(v.isNull() | (kind == "NULL") | (kind == "BOOLEAN"), F.lit(1).cast("bigint"))
         .when(numeric & (num == 0), F.lit(1).cast("bigint"))
-        .when(numeric, F.try_cast(num, "bigint"))
+        .when(numeric, num.try_cast("bigint"))
         .when((kind == "STRING") & (text == ""), F.lit(1).cast("bigint"))
         .when((kind == "STRING") & text.rlike(INTEGER_TEXT), _int_text(F.regexp_replace(text, "_", "")))
     )

@@ -144,9 +144,10 @@ SELECT snapshot_id, order_id, platform, account_name, order_date, week_number, e
 FROM ledger"""
 
 
-def with_ledger(select: str) -> str:
-    """A full query: the ledger CTEs followed by ``select``."""
-    return "WITH RECURSIVE " + LEDGER_CTES + "\n" + select
+def with_ledger(select: str, extra_ctes: str = "") -> str:
+    """A full query: the ledger CTEs, any further CTEs, then ``select``."""
+    extra = ("," + extra_ctes) if extra_ctes else ""
+    return "WITH RECURSIVE " + LEDGER_CTES + extra + "\n" + select
 
 
 DEDUP_ORDERS_SQL = "WITH " + KEPT_ORDERS_CTE + "\nSELECT * FROM kept_orders"
