@@ -49,13 +49,11 @@ def catalogue_names(catalogue: DataFrame) -> DataFrame:
 def _grams(text: str, alias: str) -> F.Column:
     """Every substring of length 1..3 of ``text`` (deduplicated)."""
     n = F.length(F.col(text))
-    grams = [
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))),
-            lambda i, k=k: F.substring(F.col(text), i, k),
-        )
-        for k in range(1, GRAM + 1)
-    ]
+
+    def of_length(k: int):
+        return lambda i: F.substring(F.col(text), i, k)
+
+    grams = [F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), of_length(k)) for k in range(1, GRAM + 1)]
     return F.array_distinct(F.filter(F.flatten(F.array(*grams)), lambda g: F.length(g) > 0)).alias(alias)
 
 
