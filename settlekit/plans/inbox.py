@@ -218,6 +218,9 @@ def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Co
     colls = coll_parts[0]
     for p in coll_parts[1:]:
         colls = colls.unionByName(p, allowMissingColumns=True)
+    # Each normaliser runs once: the unions feed the file ranks and the canonical rows.
+    orders = persisted(orders)
+    colls = persisted(colls)
     priceless = orders.groupBy("file_id").agg((F.max("price") == 0).alias("priceless"))
     ranks = _file_order(files, priceless)
     sid = snapshot_id if isinstance(snapshot_id, Column) else F.lit(snapshot_id)
