@@ -22,6 +22,8 @@ ORDER_FORMATS = (
 LATER_FORMATS = ("yyyy/M/d", "d MMM yyyy", "d MMMM yyyy", "MMM d, yyyy", "MMMM d, yyyy")
 # Month-first forms only payout statements use, tried last.
 COLLECTION_EXTRA_FORMATS = ("M/d/yyyy h:m:s a", "M/d/yyyy")
+# Formats the generic loaders try, in order (day-first before month-first).
+LIBRARY_FORMATS = ("yyyy-M-d", "d/M/yyyy", "M/d/yyyy", "yyyy/M/d", "d-M-yyyy", "yyyy-M-d H:m:s", "d/M/yyyy H:m:s")
 ISO_8601 = r"^(\d{4}-\d{2}-\d{2})T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
@@ -30,12 +32,15 @@ def _try(text: Column, fmt: str) -> Column:
 
 
 def clean_dates(col: Column | str, profile: str = "orders") -> Column:
-    """Date of an export cell by the ``orders`` or ``collections`` format list; null when none reads.
+    """Date of an export cell by the ``orders``, ``collections`` or ``library`` format list; null when none reads.
 
     Day-first forms come before month-first ones, and impossible dates are
     rejected rather than rolled over.
     """
     c = F.col(col) if isinstance(col, str) else col
+    if profile == "library":
+        text = strip_ws(c)
+        return F.when(text != "", F.coalesce(*[_try(text, f) for f in LIBRARY_FORMATS]))
     text = strip_ws(F.regexp_replace(c, '["=]', ""))
     if profile == "collections":
         text = strip_ws(F.regexp_replace(text, " UTC", ""))

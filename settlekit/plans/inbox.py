@@ -19,6 +19,7 @@ from settlekit.operators.dedup import dedup_collections, dedup_orders
 from settlekit.plans.base import persisted
 from settlekit.schemas import COLLECTION_SCHEMA, MONEY, ORDER_SCHEMA
 from settlekit.sources import feeds as N
+from settlekit.sources import generic as G
 from settlekit.sources import inbox as I
 from settlekit.sources.tables import read_table
 
@@ -308,3 +309,30 @@ def ingest_inbox(spark: SparkSession, tables_dir: str, snapshot_id: int | None =
         F.lit(0).cast("bigint").alias("kept"),
     )
     return audit("orders", box.orders, kept_o).unionByName(audit("collections", box.collections, kept_c)).unionByName(costs).unionByName(rejects)
+
+
+def _week_year(files: DataFrame) -> tuple[Column, Column]:
+    day = inbox_as_of(files)
+    return F.weekofyear(day), F.year(day)
+
+
+def generic_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every inbox file read by its alias profile as orders, stamped with the inbox's ISO week and year."""
+    files, rows = _inbox(spark, tables_dir)
+    week, year = _week_year(files)
+    return G.generic_orders(files, rows, week, year)
+
+
+def generic_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every inbox file read by its alias profile as collections."""
+    files, rows = _inbox(spark, tables_dir)
+    week, year = _week_year(files)
+    return G.generic_collections(files, rows, week, year, inbox_as_of(files))
+
+
+def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.resolve_columns(*_inbox(spark, tables_dir))
+
+
+def validate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.validate_files(*_inbox(spark, tables_dir))
