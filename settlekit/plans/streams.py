@@ -39,3 +39,22 @@ def stream_payout_rollup(spark: SparkSession, tables_dir: str, work_dir: str | N
         "order_id",
         *[F.col(f.name) for f in S.ROLLUP_FIELDS],
     )
+
+
+def stream_inbox_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Inbox files loaded as they arrive; per table and source file, the rows loaded."""
+    base = work_dir or scratch_path(spark, "inbox-stream")
+    files = read_table(spark, tables_dir, "feed_files")
+    runs = read_table(spark, tables_dir, "run_snapshots")
+    next_id = runs.select(F.coalesce(F.max("snapshot_id") + 1, F.lit(1))).first()[0]
+    as_of = files.select(F.max("modified_at").cast("date")).first()[0]
+    q = S.start_inbox_ingest(
+        spark, tables_dir, read_table(spark, tables_dir, "feed_rows"), next_id, as_of,
+        f"{base}/out", f"{base}/checkpoint", files.schema, "feed_files.parquet",
+    )
+    _run([q])
+    parts = []
+    for table in ("orders", "collections"):
+        df = spark.read.option("basePath", f"{base}/out/{table}").parquet(f"{base}/out/{table}/batch=*")
+        parts.append(df.groupBy("source_file").agg(F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), "source_file", "rows"))
+    return parts[0].unionByName(parts[1])

@@ -10,6 +10,7 @@ from settlekit.operators import accounts as A
 from settlekit.operators import reports as R
 from settlekit.operators import snapshots as S
 from settlekit.operators.costing import apply_recost, recost_orders
+from settlekit.operators.localise import localise_ledger, localise_summary
 from settlekit.operators.ledger import LEDGER_COLUMNS, overdue_orders, pending_orders, reconcile, returned_orders
 from settlekit.operators.ranking import group_position
 from settlekit.plans.base import (
@@ -154,6 +155,8 @@ def report_datasets(led: DataFrame, as_of, days: int = 30) -> dict[str, DataFram
         "overdue": overdue_orders(led, as_of, days),
         "summary_stats": R.summary_stats(led),
         "platform_stats": R.platform_stats(led),
+        "summary_display": localise_summary(R.report_kpis(led)),
+        "all_orders_display": localise_ledger(led),
     }
 
 
@@ -204,3 +207,10 @@ def add_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = kept_orders(spark, tables_dir).select("snapshot_id", "order_id", "order_date")
     return _add_calendar(orders, "order_date").select("snapshot_id", "order_id", "week_number", "year")
 
+
+
+def localise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display copy of the active snapshot's all-orders sheet, in Arabic."""
+    runs = read_table(spark, tables_dir, "run_snapshots")
+    led = ledger(spark, tables_dir, S.select_snapshot(runs, kept_orders(spark, tables_dir)))
+    return localise_ledger(led)

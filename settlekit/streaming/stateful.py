@@ -234,3 +234,33 @@ def payout_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-order totals according to the payout stream's sink."""
     return latest_rows(spark, out_dir, ["snapshot_id", "order_id"])
 
+
+
+def start_inbox_ingest(
+    spark: SparkSession,
+    source: str,
+    rows: DataFrame,
+    snapshot_id,
+    as_of,
+    out_dir: str,
+    checkpoint: str,
+    schema: T.StructType,
+    file_glob: str | None = None,
+) -> StreamingQuery:
+    """Load inbox files as their rows in the file table arrive; each file is ingested by exactly one batch.
+
+    ``rows`` is the line table; each batch reads only its own files' lines
+    (a semi-join on the batch's file ids) and writes orders, collections,
+    cost changes and rejects under folders named by batch id.
+    """
+    from settlekit.plans.inbox import ingest_inbox_frames
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        ids = batch.select("file_id")
+        lines = rows.join(F.broadcast(ids), "file_id", "left_semi")
+        box = ingest_inbox_frames(batch, lines, snapshot_id, as_of)
+        for name, df in box._asdict().items():
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
+
+    stream = read_stream(spark, source, schema, file_glob)
+    return stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
