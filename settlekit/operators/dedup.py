@@ -60,24 +60,59 @@ def dedup_collection_seqs(collections: DataFrame) -> DataFrame:
     1. A null net never matches, so such rows are kept outright.
     2. Rows equal in snapshot, order, return flag, date and net: only the
        earliest can be kept, so they collapse by partial aggregation first.
-    3. Sorted by net within snapshot, order and flag, a gap of at least the
-       tolerance splits rows that can never affect each other into chains.
+    3. Sorted by net, a gap of at least the tolerance separates rows that can
+       never affect each other, splitting each order's rows into chains.
+       Chains are found inside 1-SAR buckets of the net (so no task holds a
+       whole order), then linked across adjacent buckets through a summary
+       with one row per occupied bucket.
     4. Each chain replays the sequential rule as an array fold.
     """
     key = ["snapshot_id", "order_id", "is_return"]
     net = F.col("collected_amount")
+    tol = F.lit(NET_TOLERANCE).cast("decimal(18,4)")
     null_net = collections.filter(net.isNull()).select("seq")
     distinct = (
         collections.filter(net.isNotNull())
         .groupBy(*key, "collection_date", "collected_amount")
         .agg(F.min("seq").alias("seq"))
+        .withColumn("bucket", F.floor(net).cast("bigint"))
+    )
+    # Chains inside each bucket.
+    in_bucket = Window.partitionBy(*key, "bucket").orderBy("collected_amount", "seq")
+    gap = net - F.lag(net).over(in_bucket)
+    starts = F.when(gap.isNull() | (gap >= tol), 1).otherwise(0)
+    local = distinct.withColumn("local", F.sum(starts).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    # One row per occupied bucket: does its first chain continue the previous bucket's last chain?
+    buckets = local.groupBy(*key, "bucket").agg(
+        F.max("local").alias("n"), F.min(net).alias("lo"), F.max(net).alias("hi")
+    )
+    by_bucket = Window.partitionBy(*key).orderBy("bucket")
+    linked = (F.lag("bucket").over(by_bucket) == F.col("bucket") - 1) & (
+        F.col("lo") - F.lag("hi").over(by_bucket) < tol
+    )
+    buckets = buckets.withColumn("linked", F.coalesce(linked, F.lit(False))).withColumn(
+        "prev_n", F.lag("n").over(by_bucket)
+    )
+    carry = F.col("linked") & (F.col("prev_n") == 1)
+    origin = F.last(F.when(~carry, F.struct("bucket", "linked", "prev_n")), ignorenulls=True).over(
+        by_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    )
+    buckets = buckets.withColumn("o", origin).select(
+        *key,
+        "bucket",
+        F.when(F.col("o.linked"), F.col("o.bucket") - 1).otherwise(F.col("o.bucket")).alias("first_bucket"),
+        F.when(F.col("o.linked"), F.col("o.prev_n")).otherwise(F.lit(1)).cast("bigint").alias("first_local"),
+    )
+    chained = local.join(buckets, [*key, "bucket"]).select(
+        *key,
+        "seq",
+        "collection_date",
+        "collected_amount",
+        F.when(F.col("local") == 1, F.col("first_bucket")).otherwise(F.col("bucket")).alias("chain_bucket"),
+        F.when(F.col("local") == 1, F.col("first_local")).otherwise(F.col("local")).alias("chain_local"),
     )
-    by_net = Window.partitionBy(*key).orderBy("collected_amount", "seq")
-    gap = net - F.lag(net).over(by_net)
-    starts = F.when(gap.isNull() | (gap >= F.lit(NET_TOLERANCE).cast("decimal(18,4)")), 1).otherwise(0)
-    chained = distinct.withColumn("chain", F.sum(starts).over(by_net.rowsBetween(Window.unboundedPreceding, 0)))
     folded = (
-        chained.groupBy(*key, "chain")
+        chained.groupBy(*key, "chain_bucket", "chain_local")
         .agg(
             F.array_sort(
                 F.collect_list(F.struct(F.col("seq"), F.col("collection_date").alias("d"), net.alias("net")))

@@ -104,10 +104,12 @@ def _walk(rows):
 def test_payout_rule_matches_row_by_row_walk(spark):
     rng = random.Random(7)
     days = [None, dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
-    nets = [None, D("10.0000"), D("10.0005"), D("10.0009"), D("10.0014"), D("10.0018"), D("10.0100"), D("-3.0000")]
+    nets = [None, D("10.0000"), D("10.0005"), D("10.0009"), D("10.0014"), D("10.0018"), D("10.0100"), D("-3.0000"),
+            D("9.9991"), D("9.9995"), D("9.9999"), D("11.0004"), D("10.9998"), D("-2.9995"), D("-3.0004"), D("0.0003"),
+            D("-0.0004")]
     base = {f.name: None for f in COLLECTION_SCHEMA.fields}
     rows, walk_rows = [], []
-    for seq in range(1, 400):
+    for seq in range(1, 600):
         oid = rng.choice(["A", "B", " A"])
         ret = rng.random() < 0.3
         day = rng.choice(days)
