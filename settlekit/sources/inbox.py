@@ -76,25 +76,37 @@ def _cells_any(cells: Column, pred) -> Column:
     return F.coalesce(F.exists(cells, pred), F.lit(False))
 
 
-def locate_header(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Zero-based header row per file by feed rules, and the number of data rows below it."""
+# Every feed rule puts the header within the first lines of a file.
+HEADER_SCAN_ROWS = 20
+
+
+def _header_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Header row per file by feed rules, judged from the file's first lines only."""
     low = F.lower(F.col("file_name"))
+
     def low_cell(c: Column) -> Column:
         return F.lower(strip_ws(c))
 
-    row0 = _first_row(rows).select(
+    head = rows.filter(F.col("row_no") < HEADER_SCAN_ROWS)
+    row0 = _first_row(head).select(
         "file_id",
         _cells_any(F.col("cells"), lambda c: low_cell(c).isin("order number", "رقم الطلب")).alias("tabby0"),
     )
-    amazon_rows = rows.filter(F.col("row_no") < 20).select(
-        "file_id",
-        "row_no",
-        (_cells_any(F.col("cells"), lambda c: c.contains("نوع المعاملة")) & _cells_any(F.col("cells"), lambda c: c.contains("الإجمالي"))).alias("both"),
-        _cells_any(F.col("cells"), lambda c: c.contains("رقم الطلب")).alias("id_only"),
-    )
-    amazon = amazon_rows.groupBy("file_id").agg(
-        F.min(F.when(F.col("both"), F.col("row_no"))).alias("amz_both"),
-        F.min(F.when(F.col("id_only"), F.col("row_no"))).alias("amz_id"),
+    amazon = (
+        head.select(
+            "file_id",
+            "row_no",
+            (
+                _cells_any(F.col("cells"), lambda c: c.contains("نوع المعاملة"))
+                & _cells_any(F.col("cells"), lambda c: c.contains("الإجمالي"))
+            ).alias("both"),
+            _cells_any(F.col("cells"), lambda c: c.contains("رقم الطلب")).alias("id_only"),
+        )
+        .groupBy("file_id")
+        .agg(
+            F.min(F.when(F.col("both"), F.col("row_no"))).alias("amz_both"),
+            F.min(F.when(F.col("id_only"), F.col("row_no"))).alias("amz_id"),
+        )
     )
     per_file = files.select("file_id", low.alias("low")).join(row0, "file_id", "left").join(amazon, "file_id", "left")
     lowc = F.col("low")
@@ -105,12 +117,21 @@ def locate_header(files: DataFrame, rows: DataFrame) -> DataFrame:
         .when(lowc.contains("amazon") | lowc.contains("المعاملات"), F.coalesce("amz_both", "amz_id"))
         .otherwise(0)
     )
-    headers = per_file.select("file_id", header.cast("int").alias("header_row"))
-    counts = rows.select("file_id", "row_no").distinct().join(F.broadcast(headers), "file_id").groupBy("file_id", "header_row").agg(
-        F.count_if(F.col("row_no") == F.col("header_row")).alias("has_header"),
-        F.count_if(F.col("row_no") > F.col("header_row")).alias("data_rows"),
+    candidates = per_file.select("file_id", header.cast("int").alias("header_row"))
+    present = head.select("file_id", F.col("row_no").alias("header_row")).distinct()
+    return candidates.join(present, ["file_id", "header_row"], "left_semi")
+
+
+def locate_header(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Zero-based header row per file by feed rules, and the number of data rows below it."""
+    headers = _header_rows(files, rows)
+    below = rows.select("file_id", "row_no").distinct().join(small_side(headers), "file_id").filter(
+        F.col("row_no") > F.col("header_row")
+    )
+    counts = below.groupBy("file_id").agg(F.count("*").alias("data_rows"))
+    return headers.join(counts, "file_id", "left").select(
+        "file_id", "header_row", F.coalesce(F.col("data_rows"), F.lit(0)).alias("data_rows")
     )
-    return counts.filter(F.col("has_header") > 0).select("file_id", "header_row", "data_rows")
 
 
 # A wrapped line: one cell, starting with a quote, containing ,"" .
@@ -145,12 +166,12 @@ def repair_wrapped_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def header_cells(files: DataFrame, rows: DataFrame) -> DataFrame:
+def header_cells(files: DataFrame, rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row per cell of each file's located header row: (file_id, position, raw)."""
-    hdr = locate_header(files, rows).select("file_id", "header_row")
+    hdr = headers if headers is not None else _header_rows(files, rows)
     line = (
-        repair_wrapped_lines(rows)
-        .join(F.broadcast(hdr), "file_id")
+        repair_wrapped_lines(rows.filter(F.col("row_no") < HEADER_SCAN_ROWS))
+        .join(small_side(hdr), "file_id")
         .filter(F.col("row_no") == F.col("header_row"))
         .groupBy("file_id")
         .agg(F.first("cells").alias("cells"))
@@ -265,8 +286,9 @@ def classify_settlement_files(files: DataFrame, rows: DataFrame) -> DataFrame:
 
 def file_context(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per-file facts the normalisers need: feeds, header row, account and cleaned header list."""
-    hdr = locate_header(files, rows).select("file_id", "header_row")
-    cells = header_cells(files, rows)
+    head = rows.filter(F.col("row_no") < HEADER_SCAN_ROWS)
+    hdr = _header_rows(files, head)
+    cells = header_cells(files, head, hdr)
     header_list = cells.groupBy("file_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("position", F.lower(strip_ws(F.coalesce("raw", F.lit("")))).alias("h")))),
@@ -276,8 +298,8 @@ def file_context(files: DataFrame, rows: DataFrame) -> DataFrame:
     return (
         files.select("file_id", "file_name")
         .join(tag_account(files), "file_id", "left")
-        .join(classify_order_files(files, rows), "file_id", "left")
-        .join(classify_settlement_files(files, rows), "file_id", "left")
+        .join(classify_order_files(files, head), "file_id", "left")
+        .join(classify_settlement_files(files, head), "file_id", "left")
         .join(hdr, "file_id", "left")
         .join(header_list, "file_id", "left")
     )
