@@ -88,7 +88,7 @@ def _json_qty(v: Column) -> Column:
         "DOUBLE"
     ) | kind.startswith("FLOAT") | kind.startswith("SMALLINT") | kind.startswith("TINYINT")
     return (
-        F.when(v.isNull() | (kind == "NULL") | (kind == "BOOLEAN"), F.lit(1).cast("bigint"))
+        F.when(v.isNull() | kind.isin("NULL", "VOID") | (kind == "BOOLEAN"), F.lit(1).cast("bigint"))
         .when(numeric & (num == 0), F.lit(1).cast("bigint"))
         .when(numeric, num.try_cast("bigint"))
         .when((kind == "STRING") & (text == ""), F.lit(1).cast("bigint"))
@@ -99,7 +99,7 @@ def _json_qty(v: Column) -> Column:
 def _json_text(v: Column) -> Column:
     """An element as text: strings as written, other scalars as their JSON text, null as blank."""
     kind = _variant_type(v)
-    return F.when(v.isNull() | (kind == "NULL"), F.lit("")).otherwise(
+    return F.when(v.isNull() | kind.isin("NULL", "VOID"), F.lit("")).otherwise(
         F.coalesce(F.try_variant_get(v, "$", "string"), F.to_json(v))
     )
 

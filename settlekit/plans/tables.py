@@ -137,7 +137,14 @@ def ordered_ledger(spark: SparkSession, tables_dir: str, snapshot_id: int | None
     led = ledger(spark, tables_dir, S.select_snapshot(runs, kept_orders(spark, tables_dir), snapshot_id))
     rows = led.select("snapshot_id", "order_id", "platform", "account_name", "order_date", "status", "net_profit")
     return group_position(
-        rows, ["snapshot_id"], [F.col("platform"), F.col("account_name"), F.col("order_date").asc_nulls_first(), F.col("order_id")]
+        rows,
+        ["snapshot_id"],
+        [
+            F.col("platform").asc_nulls_last(),
+            F.col("account_name").asc_nulls_last(),
+            F.col("order_date").asc_nulls_first(),
+            F.col("order_id").asc_nulls_last(),
+        ],
     )
 
 
