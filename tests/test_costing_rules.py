@@ -179,3 +179,60 @@ def test_cost_by_sku(spark, small_dir, tables):
         want[r.seq] = (sum((c * q for c, q in hits), Decimal(0)).quantize(Decimal("0.0001")), len(hits))
     got = {r.seq: (r.sku_cost, r.matched_items) for r in jobs.cost_by_sku(spark, small_dir).collect()}
     assert got == want
+
+
+def report_items(summary):
+    out = []
+    for part in (summary or "").split(" | "):
+        part = part.strip()
+        if not part:
+            continue
+        m = re.match(r"^(.+?)\s+x(\d+)$", part, re.IGNORECASE)
+        out.append((m.group(1).strip(), int(m.group(2))) if m else (part, 1))
+    return out
+
+
+def test_items_from_json(spark, small_dir, tables):
+    want = {}
+    for r in tables["shop_orders"].itertuples():
+        if r.items_json is None or r.items_json.strip() in ("", "nan"):
+            continue
+        items = _json_items(r.items_json)
+        summary = " | ".join(f"{n} x{q}" for n, q, _ in items if n)
+        for pos, (n, q, s) in enumerate(items):
+            want[(r.seq, pos)] = (n, q, s, n != "", summary)
+    got = {(r.seq, r.position): (r.name, r.qty, r.sku, r.listed, r.summary) for r in jobs.items_from_json(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_explode_items(spark, small_dir, tables):
+    orders = kept_orders(tables["shop_orders"])
+    want = {}
+    for r in orders.itertuples():
+        if r.items_summary is None:
+            continue
+        for grammar, items in (("report", report_items(r.items_summary)), ("costing", costing_items(r.items_summary))):
+            for pos, (n, q) in enumerate(items):
+                want[(r.snapshot_id, r.order_id, grammar, pos)] = (n, q)
+    got = {
+        (r.snapshot_id, r.order_id, r.grammar, r.position): (r.name, r.qty) for r in jobs.explode_items(spark, small_dir).collect()
+    }
+    assert got == want
+
+
+def test_uncosted_items(spark, small_dir, tables):
+    cat = catalogue(tables["cost_entries"])
+    orders = kept_orders(tables["shop_orders"])
+    agg = {}
+    for r in orders.itertuples():
+        for n, q in costing_items(r.items_summary):
+            tier, cost = match(n, cat)
+            if cost != 0:
+                continue
+            e = agg.setdefault(n, {"orders": set(), "qty": 0, "hit": tier is not None})
+            e["orders"].add((r.snapshot_id, r.order_id))
+            e["qty"] += q
+    ranked = sorted(agg.items(), key=lambda kv: (-kv[1]["qty"], kv[0]))
+    want = {n: (len(e["orders"]), e["qty"], e["hit"], i) for i, (n, e) in enumerate(ranked, 1)}
+    got = {r.name: (r.orders, r.total_qty, r.zero_cost_hit, r.position) for r in jobs.uncosted_items(spark, small_dir).collect()}
+    assert got == want
