@@ -27,7 +27,10 @@ def clean_amounts(col: Column | str) -> Column:
 
 
 def numeric_order_id(col: Column | str) -> Column:
-    """Numeric-style id: a number keeps its integer part (truncated, no leading zeros); other text is kept."""
+    """Numeric-style id: a number keeps its integer part (truncated, no leading zeros); other text is kept.
+
+    Numbers beyond decimal(38, 8) (30 integer digits) are kept as text.
+    """
     c = F.col(col) if isinstance(col, str) else col
     t = strip_ws(c)
     num = _ascii_digits(t)
