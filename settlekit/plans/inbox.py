@@ -196,6 +196,8 @@ def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Co
     """
     at = F.lit(as_of).cast("timestamp")
     ctx = persisted(I.file_context(files, rows))
+    # Lines are read and repaired once; every normaliser reads this copy (repair leaves it unchanged).
+    rows = persisted(I.repair_wrapped_lines(rows).drop("repaired"))
     order_parts = [
         N.noon_orders(files, rows, ctx),
         N.trendyol_orders(files, rows, ctx),
