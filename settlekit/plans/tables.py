@@ -80,20 +80,54 @@ def _recosted_kpis(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> t
     return led, S.kpi_rows(led, runs, default_as_of(spark, tables_dir))
 
 
-def regenerate_report(spark: SparkSession, tables_dir: str, snapshot_ids: list[int] | None = None) -> DataFrame:
-    """Recost chosen snapshots (default: the highest in the orders) and rebuild their KPI rows."""
+def _write_reports(led: DataFrame, kpis: DataFrame, as_of, out_dir: str, existing_kpis: str | None) -> DataFrame:
+    """Rewrite the chosen snapshots' report datasets and upsert their KPI rows into a new KPI table."""
+    for name, df in report_datasets(led, as_of).items():
+        if "snapshot_id" in df.columns:
+            W.write_partitioned(df, f"{out_dir}/reports/{name}", ["snapshot_id"])
+        else:
+            W.write_dataset(df, f"{out_dir}/reports/{name}")
+    previous = led.sparkSession.read.parquet(existing_kpis) if existing_kpis else None
+    W.write_dataset(S.upsert_kpis(previous, kpis), f"{out_dir}/kpis")
+    return kpis
+
+
+def regenerate_report(
+    spark: SparkSession,
+    tables_dir: str,
+    snapshot_ids: list[int] | None = None,
+    out_dir: str | None = None,
+    existing_kpis: str | None = None,
+) -> DataFrame:
+    """Recost chosen snapshots (default: the highest in the orders) and rebuild their ledgers and reports.
+
+    Report datasets are rewritten for the chosen snapshots only (partition
+    overwrite) and their KPI rows replace the old ones in a new KPI table;
+    other snapshots' rows stay. Returns the chosen snapshots' KPI rows.
+    """
+    base = out_dir or scratch_path(spark, "regenerated")
     orders = read_table(spark, tables_dir, "shop_orders")
     if snapshot_ids:
         chosen = spark.createDataFrame([(int(s),) for s in snapshot_ids], "snapshot_id bigint")
     else:
         chosen = orders.agg(F.max("snapshot_id").alias("snapshot_id"))
-    return _recosted_kpis(spark, tables_dir, chosen)[1]
+    led, kpis = _recosted_kpis(spark, tables_dir, chosen)
+    led = persisted(led)
+    kpis = persisted(kpis)
+    _write_reports(led, kpis, default_as_of(spark, tables_dir), base, existing_kpis)
+    return kpis
+
 
+def rebuild_report_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """KPI rows of every snapshot recomputed from current orders, payouts, scans and catalogue.
 
-def rebuild_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """KPI rows of every snapshot recomputed from current orders, payouts, scans and catalogue."""
+    The KPI table is replaced as a whole (written to a new location).
+    """
+    base = out_dir or scratch_path(spark, "report-history")
     chosen = read_table(spark, tables_dir, "shop_orders").select("snapshot_id").distinct()
-    return _recosted_kpis(spark, tables_dir, chosen)[1]
+    kpis = _recosted_kpis(spark, tables_dir, chosen)[1]
+    W.write_dataset(kpis, f"{base}/kpis")
+    return spark.read.parquet(f"{base}/kpis")
 
 
 def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
