@@ -236,3 +236,31 @@ def test_uncosted_items(spark, small_dir, tables):
     want = {n: (len(e["orders"]), e["qty"], e["hit"], i) for i, (n, e) in enumerate(ranked, 1)}
     got = {r.name: (r.orders, r.total_qty, r.zero_cost_hit, r.position) for r in jobs.uncosted_items(spark, small_dir).collect()}
     assert got == want
+
+
+def test_discover_products(spark, small_dir, tables):
+    snapshots = pd.read_parquet(os.path.join(small_dir, "run_snapshots.parquet"))
+    active = int(snapshots["snapshot_id"].max()) if len(snapshots) else 0
+    cat = catalogue(tables["cost_entries"])
+    named = {}
+    for sku, e in sorted(cat.items(), key=lambda kv: kv[1]["first_seq"]):
+        if e["product_name"]:
+            named[e["product_name"].lower()] = (sku, e["product_name"], e["cost"])
+    orders = kept_orders(tables["shop_orders"])
+    orders = orders[orders["snapshot_id"] == active]
+    found = {}
+    for s in orders["items_summary"]:
+        for n, _ in report_items(s):
+            low = n.lower()
+            if low not in named:
+                found[low] = min(found.get(low, n), n)
+    rows = [(sku, name, cost, "catalogue") for sku, name, cost in named.values()]
+    for name in found.values():
+        sku = _auto(name)
+        if sku in cat:
+            sku = _auto(name + "1")
+        rows.append((sku, name, Decimal(0), "found"))
+    rows.sort(key=lambda r: (r[1], r[0]))
+    want = {(sku, name): (cost, source, i) for i, (sku, name, cost, source) in enumerate(rows, 1)}
+    got = {(r.sku, r.name): (r.cost, r.source, r.position) for r in jobs.discover_products(spark, small_dir).collect()}
+    assert got == want
