@@ -17,8 +17,7 @@ from settlekit.plans import costing as jobs
 SKU_TOKEN = re.compile(r"[A-Za-z0-9\-_]{4,}")
 
 
-def _tables():
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def _tables(base):
     return {t: pd.read_parquet(os.path.join(base, f"{t}.parquet")) for t in ("shop_orders", "cost_entries")}
 
 
@@ -107,9 +106,14 @@ def match(name, cat):
     return None, Decimal(0)
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def tables():
-    return _tables()
+def tables(small_dir):
+    return _tables(small_dir)
 
 
 def test_catalogue(spark, small_dir, tables):
