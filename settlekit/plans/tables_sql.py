@@ -241,3 +241,7 @@ k AS (
   FROM f
 )
 SELECT file_id, settlement_feed FROM k WHERE settlement_feed IS NOT NULL AND settlement_feed <> 'skip'"""
+
+REJECTED_SCANS_SQL = r"""
+SELECT seq, scanned_at, action, notes FROM return_scans
+WHERE regexp_replace(tracking_id, '^\s+|\s+$', '', 'g') = ''"""
