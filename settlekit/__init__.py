@@ -6,6 +6,13 @@ costed from a product catalogue and reconciled into one ledger row per
 order, from which every report dataset is derived.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Functions sent to Python workers travel with their code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
