@@ -1,15 +1,17 @@
 """Byte-level BPE over a corpus: every distinct word is encoded once, wherever it occurs.
 
 The corpus is read in chunks. Each chunk sends its distinct words, with their slots in the
-chunk, to a global shuffle by word, where one encoding serves all chunks. The ids travel back
-to their chunk and are put in the place of the words, text by text. Decoding looks the ids up
-in the table of token bytes.
+chunk, to a global shuffle by the words' hash, where one encoding serves all chunks. The ids
+travel back to their chunk and are put in the place of the words, text by text. Words, slots
+and ids travel packed, many to a row. Decoding looks the ids up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,12 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A chunk ends at so many words or distinct words, which bounds a task's memory.
-CHUNK_WORDS = 4_000_000
-CHUNK_DISTINCT = 600_000
-PACK_ROWS = 500_000
+CHUNK_WORDS = 8_000_000
+CHUNK_DISTINCT = 1_000_000
+# Texts of about so many words travel in one row.
+PACK_WORDS = 300_000
+# Buckets of distinct words for each shuffle partition.
+BUCKETS_EACH = 4
 
 _GAP = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
@@ -88,61 +93,65 @@ def _chunks(batches):
         yield seen.intdigest() >> 1, ids, places, slots
 
 
-def _distinct_words(batches):
-    for key, _, _, slots in _chunks(batches):
-        words = list(slots)
-        for at in range(0, len(words), PACK_ROWS):
-            part = words[at : at + PACK_ROWS]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), pa.array(np.full(len(part), key)), pa.array(np.arange(at, at + len(part), dtype=np.int32))],
-                ["word", "chunk", "slot"],
-            )
+def _batch(names: str, types: list, rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) if rows else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names.split())
 
 
-def _encode_sorted(ranks: dict[bytes, int], pattern: str):
-    """Encode runs of equal words once and pack the ids of many words by chunk."""
+def _distinct_words(buckets: int):
+    """A chunk's distinct words, one row for each bucket of their hashes."""
+
+    def distinct(batches):
+        for key, _, _, slots in _chunks(batches):
+            words = list(slots)
+            bucket = np.fromiter((crc32(w.encode("utf-8", "replace")) % buckets for w in words), np.int64, len(words))
+            order = np.argsort(bucket, kind="stable")
+            rows = []
+            for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                found = [words[i] for i in own]
+                sizes = _pack(np.fromiter(map(len, found), np.int64, len(found)))
+                letters = zstandard.compress("".join(found).encode("utf-8", "replace"), 3)
+                rows.append((int(bucket[own[0]]), key, _pack(np.diff(own, prepend=0)), sizes, letters))
+            yield _batch("bucket chunk slots sizes letters", [pa.int32(), pa.int64(), *[pa.binary()] * 3], rows)
+
+    return distinct
+
+
+def _encode_words(ranks: dict[bytes, int], pattern: str):
+    """The ids of each row's words; a bucket's rows come together, so each word is encoded once."""
 
     def encode(batches):
         coder = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        last, ids, packs, rows = None, [], {}, 0
-
-        def packed():
-            columns = ([], [], [])
-            for chunk, (slots, lengths, flat) in packs.items():
-                columns[0].append(chunk)
-                columns[1].append(len(slots))
-                columns[2].append(_pack(np.array(slots + lengths + flat, np.int64)))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.binary())],
-                ["chunk", "n", "data"],
-            )
 
+        class Known(dict):
+            def __missing__(self, word: str) -> list[int]:
+                self[word] = ids = coder.encode_ordinary(word[1:] if word[0] == "\n" else " " + word)
+                return ids
+
+        last, known = None, Known()
         for batch in batches:
-            for word, chunk, slot in zip(*(batch.column(c).to_pylist() for c in ("word", "chunk", "slot"))):
-                if word != last:
-                    last, ids = word, coder.encode_ordinary(word[1:] if word[0:1] == "\n" else " " + word)
-                slots, lengths, flat = packs.setdefault(chunk, ([], [], []))
-                slots.append(slot)
-                lengths.append(len(ids))
-                flat.extend(ids)
-                rows += 1
-            if rows >= PACK_ROWS:
-                yield packed()
-                packs, rows = {}, 0
-        yield packed()
+            for bucket, chunk, slots, sizes, letters in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != last:
+                    last, known = bucket, Known()
+                text, ends = zstandard.decompress(letters).decode(), np.cumsum(_unpack(sizes), dtype=np.int64).tolist()
+                ids = [known[text[i:j]] for i, j in zip([0, *ends], ends)]
+                lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+                flat = np.fromiter(chain.from_iterable(ids), np.int64, int(lengths.sum()))
+                yield _batch("chunk slots data", [pa.int64(), pa.binary(), pa.binary()], [(chunk, slots, _pack(np.concatenate([lengths, flat])))])
 
     return encode
 
 
 def _places(id_type: pa.DataType):
+    """The word slots of a chunk's texts, many texts to a row, after the number of words of each."""
+
     def place(batches):
         for key, ids, places, _ in _chunks(batches):
-            for at in range(0, len(ids), 1000):
-                part = places[at : at + 1000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(part), pa.int64()), pa.array([_pack(x) for x in part], pa.binary()), pa.array(ids[at : at + 1000], id_type)],
-                    ["chunk", "data", "id"],
-                )
+            sizes = np.fromiter(map(len, places), np.int64, len(places))
+            for own in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(np.cumsum(sizes) // PACK_WORDS)) + 1):
+                part = slice(own[0], own[-1] + 1)
+                data = _pack(np.concatenate([sizes[part], *places[part]]))
+                yield _batch("chunk data ids", [pa.int64(), pa.binary(), pa.list_(id_type)], [(key, data, ids[part])])
 
     return place
 
@@ -151,42 +160,37 @@ def _reassemble(id_type: pa.DataType):
     """Put the ids of a chunk's words, which come first, in the places of its texts."""
 
     def join(batches):
-        chunk, packs, table = None, [], None
+        last, packs, table = None, [], None
         for batch in batches:
-            out = ([], [], [])
-            for key, n, data, row_id in zip(*(batch.column(c).to_pylist() for c in ("chunk", "n", "data", "id"))):
-                if key != chunk:
-                    chunk, packs, table = key, [], None
-                if n is not None:
-                    packs.append((n, _unpack(data)))
+            for chunk, slots, data, ids in zip(*(batch.column(c) for c in ("chunk", "slots", "data", "ids"))):
+                if chunk != last:
+                    last, packs, table = chunk, [], None
+                if slots.is_valid:
+                    packs.append((np.cumsum(_unpack(slots.as_py()), dtype=np.int64), _unpack(data.as_py())))
                     continue
                 table = table or _lookup(packs)
-                first, length, flat = table
-                slots = _unpack(data)
-                if slots.max() >= first.size or (first[slots] < 0).any():
-                    raise RuntimeError("the texts changed between two reads; encode a stored table")
-                lengths = length[slots]
-                ends = np.cumsum(lengths)
-                at = np.repeat(first[slots] - ends + lengths, lengths) + np.arange(ends[-1])
-                out[0].append(row_id)
-                out[1].append(int(ends[-1]))
-                out[2].append(flat[at].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out[0], id_type), pa.array(out[1], pa.int64()), pa.array(out[2], pa.binary())], ["doc_id", "n_tokens", "tokens"]
-            )
+                packs, (first, length, flat) = [], table
+                ids, values = ids.as_py(), _unpack(data.as_py())
+                rows = []
+                for row_id, places in zip(ids, np.split(values[len(ids) :], np.cumsum(values[: len(ids)], dtype=np.int64)[:-1])):
+                    if places.max() >= first.size or (first[places] < 0).any():
+                        raise RuntimeError("the texts changed between two reads; encode a stored table")
+                    lengths = length[places]
+                    ends = np.cumsum(lengths)
+                    at = np.repeat(first[places] - ends + lengths, lengths) + np.arange(ends[-1])
+                    rows.append((row_id, int(ends[-1]), flat[at].tobytes()))
+                yield _batch("doc_id n_tokens tokens", [id_type, pa.int64(), pa.binary()], rows)
 
     return join
 
 
 def _lookup(packs: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and length by slot in one flat array of ids; slots without a word start at -1."""
-    if not packs:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
-    slots = np.concatenate([x[:n] for n, x in packs])
-    lengths = np.concatenate([x[n : 2 * n] for n, x in packs]).astype(np.int64)
-    first, length = np.full(int(slots.max()) + 1, -1, np.int64), np.zeros(int(slots.max()) + 1, np.int64)
+    slots = np.concatenate([s for s, _ in packs] or [np.zeros(0, np.int64)])
+    lengths = np.concatenate([d[: len(s)] for s, d in packs] or [slots]).astype(np.int64)
+    first, length = np.full(int(slots.max(initial=-1)) + 1, -1, np.int64), np.zeros(int(slots.max(initial=-1)) + 1, np.int64)
     first[slots], length[slots] = np.cumsum(lengths) - lengths, lengths
-    return first, length, np.concatenate([x[2 * n :] for n, x in packs])
+    return first, length, np.concatenate([d[len(s) :] for s, d in packs] or [np.zeros(0, "<u4")])
 
 
 def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], pattern: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,14 +205,13 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], pattern: str, id_col
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType
     id_type = to_arrow_type(kind)
-    words = texts.mapInArrow(_distinct_words, "word string, chunk long, slot int")
-    sorted_words = words.repartition("word").sortWithinPartitions("word")
-    ids = sorted_words.mapInArrow(_encode_sorted(ranks, pattern), "chunk long, n int, data binary")
-    places = texts.mapInArrow(_places(id_type), f"chunk long, data binary, id {kind.simpleString()}")
-    rows = ids.select("chunk", "n", "data", F.lit(None).cast(kind).alias("id")).union(
-        places.select("chunk", F.lit(None).cast("int").alias("n"), "data", "id")
-    )
-    rows = rows.repartition("chunk").sortWithinPartitions("chunk", F.col("n").desc_nulls_last())
+    buckets = BUCKETS_EACH * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = texts.mapInArrow(_distinct_words(buckets), "bucket int, chunk long, slots binary, sizes binary, letters binary")
+    by_word = words.repartition("bucket").sortWithinPartitions("bucket")
+    ids = by_word.mapInArrow(_encode_words(ranks, pattern), "chunk long, slots binary, data binary")
+    places = texts.mapInArrow(_places(id_type), f"chunk long, data binary, ids array<{kind.simpleString()}>")
+    rows = ids.unionByName(places, allowMissingColumns=True)
+    rows = rows.repartition("chunk").sortWithinPartitions("chunk", F.col("slots").isNull())
     return rows.mapInArrow(_reassemble(id_type), f"doc_id {kind.simpleString()}, n_tokens long, tokens binary")
 
 
