@@ -50,9 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every remaining document and the number of bytes they decode to."""
     ranks = byte_bpe.read_ranks(rank_file())
-    encoded = byte_bpe.encode_corpus(docs, ranks, byte_bpe.PATTERN)
-    decoded = byte_bpe.decode_tokens(F.col("tokens"), ranks)
-    return encoded.select("doc_id", "n_tokens", "tokens", F.octet_length(decoded).cast("long").alias("n_bytes"))
+    encoded = byte_bpe.encode_corpus(docs, ranks, byte_bpe.PATTERN, decode=True)
+    return encoded.select("doc_id", "n_tokens", "tokens", F.octet_length("decoded").cast("long").alias("n_bytes"))
 
 
 STAGES = [

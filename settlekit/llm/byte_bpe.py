@@ -156,7 +156,11 @@ def _places(id_type: pa.DataType):
     return place
 
 
-def _reassemble(id_type: pa.DataType):
+def _decode(ids: np.ndarray, table: dict[int, bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, ids.tolist()))
+
+
+def _reassemble(id_type: pa.DataType, table_of_bytes: dict[int, bytes] | None):
     """Put the ids of a chunk's words, which come first, in the places of its texts."""
 
     def join(batches):
@@ -178,8 +182,9 @@ def _reassemble(id_type: pa.DataType):
                     lengths = length[places]
                     ends = np.cumsum(lengths)
                     at = np.repeat(first[places] - ends + lengths, lengths) + np.arange(ends[-1])
-                    rows.append((row_id, int(ends[-1]), flat[at].tobytes()))
-                yield _batch("doc_id n_tokens tokens", [id_type, pa.int64(), pa.binary()], rows)
+                    found = flat[at]
+                    rows.append((row_id, len(found), found.tobytes(), _decode(found, table_of_bytes) if table_of_bytes else None))
+                yield _batch("doc_id n_tokens tokens decoded", [id_type, pa.int64(), pa.binary(), pa.binary()], rows)
 
     return join
 
@@ -193,9 +198,10 @@ def _lookup(packs: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, length, np.concatenate([d[len(s) :] for s, d in packs] or [np.zeros(0, "<u4")])
 
 
-def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], pattern: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], pattern: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """Token ids per row of ``docs``: doc_id, n_tokens and tokens (little-endian unsigned 32-bit ids).
 
+    With ``decode``, the column decoded holds the bytes that the ids stand for; else it is null.
     ``docs`` must be a stored table, since its rows are read twice; a change in between ends
     the job with an error. Null and empty texts give no tokens. Special tokens are never made.
     Repeated rows and null ids keep their own result rows.
@@ -212,7 +218,8 @@ def encode_corpus(docs: DataFrame, ranks: dict[bytes, int], pattern: str, id_col
     places = texts.mapInArrow(_places(id_type), f"chunk long, data binary, ids array<{kind.simpleString()}>")
     rows = ids.unionByName(places, allowMissingColumns=True)
     rows = rows.repartition("chunk").sortWithinPartitions("chunk", F.col("slots").isNull())
-    return rows.mapInArrow(_reassemble(id_type), f"doc_id {kind.simpleString()}, n_tokens long, tokens binary")
+    table = {i: token for token, i in ranks.items()} if decode else None
+    return rows.mapInArrow(_reassemble(id_type, table), f"doc_id {kind.simpleString()}, n_tokens long, tokens binary, decoded binary")
 
 
 def decode_tokens(tokens: Column, ranks: dict[bytes, int]) -> Column:
@@ -221,7 +228,7 @@ def decode_tokens(tokens: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        text = lambda ids: b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        return pa.array([None if ids is None else text(ids) for ids in packed.to_pylist()], pa.binary())
+        found = (np.frombuffer(ids.as_buffer(), "<u4") if ids.is_valid else None for ids in packed)
+        return pa.array([None if ids is None else _decode(ids, table) for ids in found], pa.binary())
 
     return decode(tokens)

@@ -51,13 +51,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(rank_file(tokenizer_dir))
-    encoded = byte_bpe.encode_corpus(read_table(spark, tables_dir, "documents"), ranks, byte_bpe.PATTERN)
-    return encoded.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_tokens(F.col("tokens"), ranks), 256).alias("decoded_sha256"),
-    )
+    encoded = byte_bpe.encode_corpus(read_table(spark, tables_dir, "documents"), ranks, byte_bpe.PATTERN, decode=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
