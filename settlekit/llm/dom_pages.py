@@ -41,6 +41,8 @@ def _clutter(rng: random.Random) -> str:
     if kind == "form":
         return _element(opening, f"<label>{_words(rng, 1, 3)}</label><input name=q><button>{_words(rng, 1, 2)}</button>")
     text = _words(rng, 2, 25)
+    if opening == "header":
+        text = _element(rng.choice(["h1", "h2", "p", "div"]), _words(rng, 1, 5)) + rng.choice(["", f"<p>{text}</p>"])
     return _element(opening, rng.choice([text, f"<p>{text}</p>", f'<a href="/x">{text}</a>']))
 
 
