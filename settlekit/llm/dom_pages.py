@@ -55,7 +55,7 @@ def _paragraph(rng: random.Random) -> str:
     return _element(rng.choices(["p", "h2", "blockquote", "ul", "pre", "div"], [20, 2, 1, 1, 1, 2])[0], text, True)
 
 
-def training_pages(count: int = 500, seed: int = 11) -> list[str]:
+def training_pages(count: int = 1000, seed: int = 11) -> list[str]:
     """The same ``count`` pages for the same seed."""
     rng, pages = random.Random(seed), []
     for _ in range(count):

@@ -27,7 +27,7 @@ CLOSES_P = set("address article aside blockquote details div dl fieldset figure
 # An item of the first kind ends an open one of the second kind, up to the container given last.
 ITEMS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
 
-TAG_GROUPS = ("article main", "section", "div", "p blockquote pre", "h1 h2 h3", "h4 h5 h6", "ul ol dl li", "nav menu", "header", "footer", "aside", "form fieldset", "table tr td th tbody", "a")
+TAG_GROUPS = ("article main", "section", "div", "p blockquote pre", "h1 h2 h3", "h4 h5 h6", "ul ol dl li", "nav menu", "header", "footer", "aside", "form fieldset", "table tr td th tbody")
 _GROUP = {tag: i for i, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
 MAIN_TOKENS = set("article content entry main post story text body page wrapper".split())
 SIDE_TOKENS = set(
@@ -38,13 +38,17 @@ _TOKEN = re.compile(r"[a-z]+")
 
 
 class Dom(HTMLParser):
-    """The elements of one page in page order, with their text pieces; forgiving like a browser."""
+    """The block elements of one page in page order, with their text pieces; forgiving like a browser.
+
+    Inline elements such as ``b`` or ``a`` belong to the block around them. A piece is its
+    block's number, the text and whether it stands in a link.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.tokens, self.marked = ["html"], [-1], [set()], [True]
-        self.pieces: list[tuple[int, str]] = []
-        self.stack = [0]
+        self.pieces: list[tuple[int, str, bool]] = []
+        self.stack, self.linked = [0], False
         self.feed(html)
         self.close()
 
@@ -58,20 +62,21 @@ class Dom(HTMLParser):
                 return
 
     def _cut(self, at: int) -> None:
-        if any(self.tags[i] not in INLINE for i in self.stack[at:]):
-            self.pieces.append((self.stack[at], " "))
+        self.pieces.append((self.stack[at], " ", False))
         del self.stack[at:]
+        self.linked = False
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("html", "body"):
+        if tag in INLINE:
+            self.linked |= tag == "a"
+        if tag in INLINE or tag in ("html", "body"):
             return
         if tag in CLOSES_P:
             self._leave({"p"}, set("div td th li section article table".split()))
         if tag in ITEMS:
             names, stop = ITEMS[tag]
             self._leave(set(names.split()), set(stop.split()))
-        if tag not in INLINE:
-            self.pieces.append((self.stack[-1], " "))
+        self.pieces.append((self.stack[-1], " ", False))
         if tag in VOID:
             return
         held = dict(attrs)
@@ -86,23 +91,25 @@ class Dom(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag not in ("html", "body"):
+        if tag in INLINE:
+            self.linked &= tag != "a"
+        elif tag not in ("html", "body"):
             self._leave({tag}, set())
 
     def handle_data(self, data):
-        self.pieces.append((self.stack[-1], data))
+        self.pieces.append((self.stack[-1], data, self.linked))
 
 
 def features(dom: Dom) -> np.ndarray:
-    """One row per element: tag group, attribute words, depth, subtree density and siblings."""
+    """One row per block element: tag group, attribute words, depth, subtree density and siblings."""
     n = len(dom.tags)
     parent = np.array(dom.parents)
     chars, links, marks, nodes = np.zeros(n), np.zeros(n), np.zeros(n), np.ones(n)
-    for owner, text in dom.pieces:
+    for owner, text, linked in dom.pieces:
         if dom.tags[owner] not in HIDDEN:
             size = len(text.strip())
             chars[owner] += size
-            links[owner] += size if dom.tags[owner] == "a" else 0
+            links[owner] += size if linked else 0
             marks[owner] += text.count(",") + text.count(".")
     depth, side, main = np.zeros(n), np.zeros(n), np.zeros(n)
     for i in range(1, n):
@@ -196,7 +203,7 @@ class PageExtractor:
         texts = []
         for dom, own in zip(doms, chance):
             chosen = choose_elements(dom.parents, own)
-            texts.append(" ".join("".join(t if chosen[i] and dom.tags[i] not in HIDDEN else " " for i, t in dom.pieces).split()))
+            texts.append(" ".join("".join(t if chosen[i] and dom.tags[i] not in HIDDEN else " " for i, t, _ in dom.pieces).split()))
         return texts
 
     def column(self, html: Column) -> Column:
