@@ -139,8 +139,11 @@ def json_summary(items: Column) -> Column:
     )
 
 
-def items_from_json(orders: DataFrame) -> DataFrame:
-    """One row per seq and kept JSON item, with the order's display summary."""
+def items_from_json(orders: DataFrame, qty_type: str = "int") -> DataFrame:
+    """One row per seq and kept JSON item, with the order's display summary.
+
+    A quantity beyond ``qty_type`` is null.
+    """
     raw = F.col("items_json")
     rows = orders.filter(raw.isNotNull() & ~strip_ws(raw).isin("", "nan")).select(
         "seq", json_items(raw).alias("items")
@@ -153,7 +156,7 @@ def items_from_json(orders: DataFrame) -> DataFrame:
         "seq",
         F.col("position").cast("int").alias("position"),
         F.col("item.name").alias("name"),
-        F.col("item.qty").cast("int").alias("qty"),
+        F.col("item.qty").try_cast(qty_type).alias("qty"),
         F.col("item.sku").alias("sku"),
         F.col("item.listed").alias("listed"),
         "summary",

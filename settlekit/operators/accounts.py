@@ -1,8 +1,7 @@
 """Seller accounts and platform rates: lookups, defaults and bulk changes.
 
-Both tables are small dimensions (one row per account or platform). Joins to
-fact rows go through :func:`small_side`, which broadcasts only after
-checking the row count and otherwise leaves the join to a shuffle.
+Both tables are dimensions (one row per account or platform); adaptive execution
+picks the join by their measured size.
 """
 
 from __future__ import annotations
@@ -16,20 +15,11 @@ from settlekit.schemas import MONEY, ORDER_KEY, RATE
 # Platforms every installation starts with.
 SEED_PLATFORMS = ("Ilasouq", "Noon", "Trendyol", "Amazon")
 
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def attach_country(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Country by account name only (newest account row per name); 'SA' when missing or blank."""
     by_name = accounts.groupBy("account_name").agg(F.max_by("country", "account_id").alias("acct_country"))
-    j = orders.select(*ORDER_KEY, "account_name").join(small_side(by_name), "account_name", "left")
+    j = orders.select(*ORDER_KEY, "account_name").join(by_name, "account_name", "left")
     country = F.when(F.coalesce(strip_ws("acct_country"), F.lit("")) != "", F.col("acct_country")).otherwise(
         F.lit("SA")
     )
@@ -45,7 +35,7 @@ def apply_platform_rates(orders: DataFrame, platforms: DataFrame) -> DataFrame:
         F.coalesce("shipping_default", F.lit(0)).alias("s_default"),
         F.lit(True).alias("has_rate"),
     )
-    j = orders.join(small_side(rates), "platform", "left")
+    j = orders.join(rates, "platform", "left")
     has = F.col("has_rate").isNotNull()
 
     def fill(col: str, value) -> F.Column:
@@ -68,7 +58,7 @@ def apply_account_rules(orders: DataFrame, accounts: DataFrame) -> DataFrame:
         F.coalesce("cost_includes_tax", F.lit(False)).alias("incl_tax"),
         F.lit(True).alias("matched"),
     )
-    j = orders.join(small_side(rules), ["platform", "account_name"], "left")
+    j = orders.join(rules, ["platform", "account_name"], "left")
     matched = F.col("matched").isNotNull()
     return j.select(
         *ORDER_KEY,

@@ -23,7 +23,7 @@ GRAM = 3
 
 def cost_by_sku(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Load-time order cost from JSON items: catalogue cost times quantity over exact SKU hits."""
-    items = items_from_json(orders).filter(F.col("sku") != "")
+    items = items_from_json(orders, "bigint").filter(F.col("sku") != "")
     skus = catalogue.select(F.col("sku").alias("item_sku"), F.col("cost").alias("unit_cost"))
     hits = items.join(skus, items["sku"] == skus["item_sku"]).groupBy("seq").agg(
         F.sum(F.col("unit_cost") * F.col("qty")).alias("sku_cost"), F.count("*").alias("matched_items")

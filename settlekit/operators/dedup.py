@@ -20,15 +20,12 @@ def dedup_orders(orders: DataFrame) -> DataFrame:
     """Keep the first extracted row (smallest seq) per snapshot and order id.
 
     Later rows of the same order id, from any file or platform, are dropped,
-    not summed. ``min_by`` over a struct keeps the whole row and aggregates
-    partially before the shuffle.
+    not summed. Every column is an aggregate of its own, so columns that the caller does not
+    use are never read, and filters on the keys reach the scan.
     """
-    cols = orders.columns
-    return (
-        orders.groupBy("snapshot_id", "order_id")
-        .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("r"))
-        .select(*[F.col(f"r.{c}").alias(c) for c in cols])
-    )
+    first = [F.min_by(c, "seq").alias(c) for c in orders.columns if c not in ("snapshot_id", "order_id", "seq")]
+    kept = orders.groupBy("snapshot_id", "order_id").agg(F.min("seq").alias("seq"), *first)
+    return kept.select(*orders.columns)
 
 
 def _greedy_keep(rows: str) -> Column:

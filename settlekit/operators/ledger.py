@@ -52,8 +52,8 @@ def _money_sum(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY)
 
 
-def collection_rollup(collections: DataFrame) -> DataFrame:
-    """Reduce kept payout rows to one row per snapshot and exact order id text.
+def collection_rollup(collections: DataFrame, keys: list[str] = ORDER_KEY) -> DataFrame:
+    """Reduce kept payout rows to one row per key: snapshot and exact order id text unless given.
 
     Payment rows give gross, fee and net sums and a count; refund rows give
     the sum of absolute nets and a count; all rows give the latest date and
@@ -61,7 +61,7 @@ def collection_rollup(collections: DataFrame) -> DataFrame:
     """
     pay = ~F.col("is_return")
     ret = F.col("is_return")
-    return collections.groupBy(*ORDER_KEY).agg(
+    return collections.groupBy(*keys).agg(
         _money_sum(F.when(pay, F.col("original_amount"))).alias("original_collected"),
         _money_sum(F.when(pay, F.col("collection_fee"))).alias("total_collection_fee"),
         _money_sum(F.when(pay, F.col("collected_amount"))).alias("collected_amount"),
@@ -195,13 +195,18 @@ def order_status(ledger: DataFrame, tolerance: str = STATUS_TOLERANCE) -> DataFr
     return ledger.select(*ORDER_KEY, payment_status(tolerance).alias("status"))
 
 
-def cancelled_flag() -> Column:
-    """Any refund row, or a store status containing a cancelled or returned marker."""
+def store_cancelled() -> Column:
+    """A store status that contains a cancelled or returned marker."""
     status = F.lower(F.coalesce(F.col("salla_status"), F.lit("")))
     marked = F.lit(False)
     for marker in CANCELLED_MARKERS:
         marked = marked | status.contains(marker)
-    return (F.col("return_count") > 0) | marked
+    return marked
+
+
+def cancelled_flag() -> Column:
+    """Any refund row, or a store status containing a cancelled or returned marker."""
+    return (F.col("return_count") > 0) | store_cancelled()
 
 
 def flag_cancelled(ledger: DataFrame) -> DataFrame:

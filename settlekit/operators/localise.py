@@ -94,13 +94,13 @@ def status_text(col: Column) -> Column:
 
 
 def localise_ledger(ledger: DataFrame) -> DataFrame:
-    """The all-orders sheet as displayed: fixed column order, Arabic names and statuses, yes/no receipt."""
+    """The all-orders sheet as displayed, after the snapshot id: fixed column order, Arabic names and statuses, yes/no receipt."""
     shown = ledger.withColumns(
         {
             "status": status_text(F.col("status")),
             "physical_receipt": F.when(F.col("physical_receipt_flag") > 0, RECEIPT_YES).otherwise(RECEIPT_NO),
         }
-    ).select(*LEDGER_DISPLAY_ORDER)
+    ).select("snapshot_id", *LEDGER_DISPLAY_ORDER)
     return shown.withColumnsRenamed({k: v for k, v in COLUMN_LABELS.items() if k in shown.columns})
 
 

@@ -27,9 +27,14 @@ def money2(value: Column) -> Column:
 
 
 def rate_pct(numerator: Column, denominator: Column, places: int = 1, out_type=PCT1) -> Column:
-    """numerator / denominator * 100, rounded half-up; 0 unless the denominator is positive."""
+    """numerator / denominator * 100, rounded half-up; 0 when the denominator is 0."""
     ratio = F.try_divide(numerator * 100, denominator)
-    return F.when(denominator > 0, F.round(ratio, places)).otherwise(F.lit(0)).try_cast(out_type)
+    return F.when(denominator != 0, F.round(ratio, places)).otherwise(F.lit(0)).try_cast(out_type)
+
+
+def positive_rate_pct(numerator: Column, denominator: Column) -> Column:
+    """Like :func:`rate_pct`, but 0 unless the denominator is positive, as report summaries show it."""
+    return F.when(denominator > 0, rate_pct(numerator, denominator)).otherwise(F.lit(0)).cast(PCT1)
 
 
 def _sum0(value: Column) -> Column:
@@ -164,7 +169,7 @@ def report_kpis(ledger: DataFrame) -> DataFrame:
     return g.select(
         "snapshot_id",
         *[money2(F.col(dst)).alias(dst) for dst in _KPI_SUMS.values()],
-        rate_pct(F.col("total_collected"), F.col("total_expected")).alias("collection_rate"),
+        positive_rate_pct(F.col("total_collected"), F.col("total_expected")).alias("collection_rate"),
         "total_orders",
         "paid",
         "unpaid",
@@ -273,6 +278,22 @@ def status_pivot(ledger: DataFrame) -> DataFrame:
     )
 
 
+def dominant_modes() -> list[Column]:
+    """Aggregates ``week`` and ``yr``: the most frequent week number and order year."""
+    return [
+        F.mode("week_number", deterministic=True).alias("week"),
+        F.mode(F.year("order_date"), deterministic=True).alias("yr"),
+    ]
+
+
+def period_of(as_of) -> list[Column]:
+    """week_number and year from :func:`dominant_modes`, with 0 and the year of ``as_of`` where there is none."""
+    return [
+        F.coalesce(F.col("week"), F.lit(0)).cast("int").alias("week_number"),
+        F.coalesce(F.col("yr"), F.year(F.lit(as_of).cast("date"))).cast("int").alias("year"),
+    ]
+
+
 def dominant_period(ledger: DataFrame, as_of) -> DataFrame:
     """The week and year a snapshot's report is filed under.
 
@@ -280,15 +301,7 @@ def dominant_period(ledger: DataFrame, as_of) -> DataFrame:
     frequent order year (ties to the smallest; the year of ``as_of`` when none),
     chosen independently.
     """
-    g = ledger.groupBy("snapshot_id").agg(
-        F.mode("week_number", deterministic=True).alias("week"),
-        F.mode(F.year("order_date"), deterministic=True).alias("yr"),
-    )
-    return g.select(
-        "snapshot_id",
-        F.coalesce(F.col("week"), F.lit(0)).cast("int").alias("week_number"),
-        F.coalesce(F.col("yr"), F.year(F.lit(as_of).cast("date"))).cast("int").alias("year"),
-    )
+    return ledger.groupBy("snapshot_id").agg(*dominant_modes()).select("snapshot_id", *period_of(as_of))
 
 
 def summary_stats(ledger: DataFrame, snapshot_ids: DataFrame | None = None) -> DataFrame:

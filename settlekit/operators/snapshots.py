@@ -7,25 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from settlekit.functions.text import strip_ws
-from settlekit.operators.reports import dominant_period, money2, rate_pct
+from settlekit.operators.reports import dominant_modes, money2, period_of, positive_rate_pct
 from settlekit.schemas import MONEY
 
-KPI_COLUMNS = [
-    "snapshot_id",
-    "week_number",
-    "year",
-    "label",
-    "total_orders",
-    "total_sales",
-    "total_collected",
-    "total_uncollected",
-    "net_profit",
-    "collection_rate",
-    "paid_count",
-    "unpaid_count",
-    "partial_count",
-]
-
 
 def active_snapshot(snapshots: DataFrame, snapshot_id: int | None = None) -> Column:
     """The chosen snapshot id, else the highest id in the snapshot list, else 0 (a scalar)."""
@@ -62,28 +46,9 @@ def open_snapshot(snapshots: DataFrame, as_of, label: str | None = None) -> Data
     return snapshots.select(*new.columns).unionByName(new)
 
 
-def reset_counts(orders: DataFrame, collections: DataFrame, snapshots: DataFrame, snapshot_id: int | None = None) -> DataFrame:
-    """Row counts of orders, collections and snapshots before and after removing one snapshot's facts."""
-    sid = active_snapshot(snapshots, snapshot_id)
-
-    def counts(name: str, df: DataFrame, removable: bool) -> DataFrame:
-        gone = (F.col("snapshot_id") == sid) if removable else F.lit(False)
-        return df.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("rows_before"),
-            F.count_if(~F.coalesce(gone, F.lit(False))).alias("rows_after"),
-        )
-
-    return (
-        counts("orders", orders, True)
-        .unionByName(counts("collections", collections, True))
-        .unionByName(counts("snapshots", snapshots, False))
-    )
-
-
 def remove_snapshot(df: DataFrame, snapshot_id) -> DataFrame:
     """Rows of every other snapshot (a null snapshot id counts as another snapshot)."""
-    return df.filter(~F.coalesce(F.col("snapshot_id") == F.lit(snapshot_id), F.lit(False)))
+    return df.filter(~F.coalesce(F.col("snapshot_id") == snapshot_id, F.lit(False)))
 
 
 def kpi_rows(ledger: DataFrame, snapshots: DataFrame, as_of) -> DataFrame:
@@ -96,23 +61,21 @@ def kpi_rows(ledger: DataFrame, snapshots: DataFrame, as_of) -> DataFrame:
         F.coalesce(F.sum("net_profit"), F.lit(0)).alias("profit"),
         F.count_if(status == "paid").alias("paid_count"),
         F.count_if(status == "unpaid").alias("unpaid_count"),
+        *dominant_modes(),
     )
-    period = dominant_period(ledger, as_of)
     labels = snapshots.select("snapshot_id", "label")
     return (
-        g.join(period, "snapshot_id", "left")
-        .join(labels, "snapshot_id", "left")
+        g.join(labels, "snapshot_id", "left")
         .select(
             "snapshot_id",
-            "week_number",
-            "year",
+            *period_of(as_of),
             "label",
             "total_orders",
             money2(F.col("sales")).alias("total_sales"),
             money2(F.col("collected")).alias("total_collected"),
             money2(F.col("sales") - F.col("collected")).alias("total_uncollected"),
             money2(F.col("profit")).alias("net_profit"),
-            rate_pct(F.col("collected"), F.col("sales")).alias("collection_rate"),
+            positive_rate_pct(F.col("collected"), F.col("sales")).alias("collection_rate"),
             "paid_count",
             "unpaid_count",
             F.lit(0).cast("bigint").alias("partial_count"),
@@ -120,14 +83,6 @@ def kpi_rows(ledger: DataFrame, snapshots: DataFrame, as_of) -> DataFrame:
     )
 
 
-def upsert_kpis(existing: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Replace the KPI rows of the snapshots in ``new_rows``; other snapshots' rows stay."""
-    if existing is None:
-        return new_rows
-    kept = existing.select(*KPI_COLUMNS).join(new_rows.select("snapshot_id"), "snapshot_id", "left_anti")
-    return kept.unionByName(new_rows.select(*KPI_COLUMNS))
-
-
 def snapshot_history(snapshots: DataFrame, kpis: DataFrame) -> DataFrame:
     """Every snapshot with its saved KPIs, zeros when none, newest first."""
     j = snapshots.select("snapshot_id", "label", "week_number", "year", "created_at").join(

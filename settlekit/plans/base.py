@@ -14,12 +14,18 @@ from settlekit.session import checkpoint_dir
 from settlekit.sources.tables import read_table
 
 
-def kept_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup_orders(read_table(spark, tables_dir, "shop_orders"))
+def _of_snapshot(rows: DataFrame, snapshot: Column | None) -> DataFrame:
+    return rows if snapshot is None else rows.filter(F.col("snapshot_id") == snapshot)
 
 
-def kept_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup_collections(read_table(spark, tables_dir, "payouts"))
+def kept_orders(spark: SparkSession, tables_dir: str, snapshot: Column | None = None) -> DataFrame:
+    """First extracted row per snapshot and order id, of one snapshot when given."""
+    return dedup_orders(_of_snapshot(read_table(spark, tables_dir, "shop_orders"), snapshot))
+
+
+def kept_collections(spark: SparkSession, tables_dir: str, snapshot: Column | None = None) -> DataFrame:
+    """Payout rows without repeats, of one snapshot when given."""
+    return dedup_collections(_of_snapshot(read_table(spark, tables_dir, "payouts"), snapshot))
 
 
 def registered_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,11 +36,11 @@ def catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_costs(read_table(spark, tables_dir, "cost_entries"))
 
 
-def ledger(spark: SparkSession, tables_dir: str, orders: DataFrame | None = None) -> DataFrame:
-    """The ledger over every snapshot; ``orders`` replaces the kept orders (e.g. recosted ones)."""
+def ledger(spark: SparkSession, tables_dir: str, snapshot: Column | None = None) -> DataFrame:
+    """The ledger over every snapshot, or over one: other snapshots' rows are then not even de-duplicated."""
     return reconcile(
-        orders if orders is not None else kept_orders(spark, tables_dir),
-        kept_collections(spark, tables_dir),
+        kept_orders(spark, tables_dir, snapshot),
+        kept_collections(spark, tables_dir, snapshot),
         registered_scans(spark, tables_dir),
     )
 

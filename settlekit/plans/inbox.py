@@ -191,10 +191,14 @@ def _seq(rank: Column, row_no: Column) -> Column:
 def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Column, as_of) -> Inbox:
     """Every inbox file as canonical order rows, collection rows, cost changes and rejected files.
 
+    Lock files and files of other kinds are rejected and none of their rows is loaded.
     ``seq`` orders rows by file name, then line, with files that carry no
     prices (statements classed as orders) last, so first-wins keeps priced rows.
     """
     at = F.lit(as_of).cast("timestamp")
+    usable = I.file_manifest(files).select("file_id")
+    listed, files = files, files.join(usable, "file_id", "left_semi")
+    rows = rows.join(usable, "file_id", "left_semi")
     ctx = persisted(I.file_context(files, rows))
     # Lines are read and repaired once; every normaliser reads this copy (repair leaves it unchanged).
     rows = persisted(I.repair_wrapped_lines(rows).drop("repaired"))
@@ -229,7 +233,7 @@ def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Co
     sid = snapshot_id if isinstance(snapshot_id, Column) else F.lit(snapshot_id)
 
     def canonical(df: DataFrame, schema) -> DataFrame:
-        j = df.join(F.broadcast(ranks), "file_id")
+        j = df.join(ranks, "file_id")
         j = j.withColumns(
             {
                 "seq": _seq(F.col("file_rank"), F.col("row_no")),
@@ -257,7 +261,7 @@ def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Co
     coll_rows = canonical(colls, COLLECTION_SCHEMA).drop("week_number", "year")
     coll_rows = add_calendar(coll_rows, "collection_date").select(*COLLECTION_SCHEMA.fieldNames())
 
-    costs = N.cost_list(files, rows, ctx).join(F.broadcast(ranks), "file_id").select(
+    costs = N.cost_list(files, rows, ctx).join(ranks, "file_id").select(
         _seq(F.col("file_rank"), F.col("row_no")).alias("seq"),
         "sku",
         "product_name",
@@ -266,10 +270,10 @@ def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Co
         F.lit("file").alias("mode"),
         F.col("file_name").alias("source_file"),
     )
-    readable = I.file_manifest(files).select("file_id", F.lit(True).alias("readable"))
+    feeds = ctx.select("file_id", "order_feed", "settlement_feed", F.lit(True).alias("readable"))
     rejects = (
-        ctx.select("file_id", "file_name", "order_feed", "settlement_feed")
-        .join(readable, "file_id", "left")
+        listed.select("file_id", "file_name")
+        .join(feeds, "file_id", "left")
         .withColumn(
             "reason",
             F.when(F.col("readable").isNull(), "unreadable or not an export")

@@ -63,8 +63,10 @@ def dominant_period(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     return R.dominant_period(ledger(spark, tables_dir), when)
 
 
-def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.summary_stats(ledger(spark, tables_dir))
+def summary_stats(spark: SparkSession, tables_dir: str, snapshot_ids: list[int] | None = None) -> DataFrame:
+    """Statistics per snapshot; each of ``snapshot_ids`` gets a row, zeros when it has no orders."""
+    asked = spark.createDataFrame([(i,) for i in snapshot_ids], "snapshot_id bigint") if snapshot_ids else None
+    return R.summary_stats(ledger(spark, tables_dir), asked)
 
 
 def platform_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from settlekit.operators import accounts as A
 from settlekit.operators import reports as R
 from settlekit.operators import snapshots as S
 from settlekit.operators.costing import apply_recost, recost_orders
+from settlekit.operators.dedup import dedup_collections, dedup_orders
 from settlekit.operators.localise import localise_ledger, localise_summary
 from settlekit.operators.ledger import LEDGER_COLUMNS, overdue_orders, pending_orders, reconcile, returned_orders
 from settlekit.operators.ranking import group_position
@@ -30,7 +31,7 @@ from settlekit.sources.tables import read_table
 def select_snapshot(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
     """The active snapshot's kept orders (highest snapshot id, or 0 when there is none)."""
     runs = read_table(spark, tables_dir, "run_snapshots")
-    rows = S.select_snapshot(runs, kept_orders(spark, tables_dir), snapshot_id)
+    rows = kept_orders(spark, tables_dir, S.active_snapshot(runs, snapshot_id))
     return rows.select("snapshot_id", "order_id", "seq", "price")
 
 
@@ -41,80 +42,76 @@ def open_snapshot(spark: SparkSession, tables_dir: str, as_of=None, label: str |
     return S.open_snapshot(runs, when, label)
 
 
-def reset_snapshot(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
-    """Row counts before and after removing one snapshot's orders and collections."""
-    return S.reset_counts(
-        read_table(spark, tables_dir, "shop_orders"),
-        read_table(spark, tables_dir, "payouts"),
-        read_table(spark, tables_dir, "run_snapshots"),
-        snapshot_id,
-    )
-
+def reset_snapshot(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Remove one snapshot (default the active one) from orders and collections, and count rows before and after.
 
-def reset_snapshot_tables(spark: SparkSession, orders_path: str, collections_path: str, snapshot_id: int, out_dir: str) -> dict[str, str]:
-    """Write the stored orders and collections without one snapshot as new table versions under ``out_dir``."""
+    The remaining rows are written as new table versions under ``out_dir``; the snapshot keeps
+    its entry in the snapshot list.
+    """
+    runs = read_table(spark, tables_dir, "run_snapshots")
+    sid = S.active_snapshot(runs, snapshot_id)
+    base = out_dir or scratch_path(spark, "reset")
+    tables = {"orders": read_table(spark, tables_dir, "shop_orders"), "collections": read_table(spark, tables_dir, "payouts")}
+    counts = runs.agg(F.lit("snapshots").alias("table_name"), F.count("*").alias("rows_before"), F.count("*").alias("rows_after"))
+    for name, rows in tables.items():
+        W.write_dataset(S.remove_snapshot(rows, sid), f"{base}/{name}")
+        after = spark.read.parquet(f"{base}/{name}").select(F.count("*")).scalar()
+        counts = counts.unionByName(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before"), after.alias("rows_after")))
+    return counts
+
+
+def reset_snapshot_tables(spark: SparkSession, paths: dict[str, str], snapshot_id: int, out_dir: str) -> dict[str, str]:
+    """Write stored tables (orders, collections, KPI rows; name to path) without one snapshot, as new versions."""
     out = {}
-    for name, path in (("orders", orders_path), ("collections", collections_path)):
-        target = f"{out_dir.rstrip('/')}/{name}"
-        S.remove_snapshot(spark.read.parquet(path), snapshot_id).write.mode("errorifexists").partitionBy(
-            "snapshot_id"
-        ).parquet(target)
-        out[name] = target
+    for name, path in paths.items():
+        out[name] = f"{out_dir.rstrip('/')}/{name}"
+        kept = S.remove_snapshot(spark.read.parquet(path), snapshot_id)
+        kept.write.mode("errorifexists").partitionBy("snapshot_id").parquet(out[name])
     return out
 
 
-def save_report_kpis(spark: SparkSession, tables_dir: str, existing: DataFrame | None = None) -> DataFrame:
-    """KPI row per snapshot of the ledger, upserted into ``existing`` KPI rows when given."""
+def _store_kpis(kpis: DataFrame, path: str, snapshot_ids: list[int]) -> DataFrame:
+    """Put KPI rows in place of the given snapshots' earlier ones and return the whole stored table."""
+    W.replace_snapshots(kpis, path, snapshot_ids)
+    stored = W.read_partitioned(kpis.sparkSession, path, W.partition_schema(kpis, ["snapshot_id"]))
+    return stored.select(*kpis.columns)
+
+
+def save_report_kpis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the KPI row of every snapshot of the ledger; rows of other snapshots in ``out_dir`` stay."""
     runs = read_table(spark, tables_dir, "run_snapshots")
-    rows = S.kpi_rows(ledger(spark, tables_dir), runs, default_as_of(spark, tables_dir))
-    return S.upsert_kpis(existing, rows)
+    rows = persisted(S.kpi_rows(ledger(spark, tables_dir), runs, default_as_of(spark, tables_dir)))
+    return _store_kpis(rows, f"{out_dir or scratch_path(spark, 'saved-kpis')}/kpis", [])
 
 
 def _recosted_kpis(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Recost the chosen snapshots' orders and rebuild their ledger and KPI rows."""
-    orders = kept_orders(spark, tables_dir).join(F.broadcast(chosen), "snapshot_id", "left_semi")
+    of_chosen = lambda name: read_table(spark, tables_dir, name).join(chosen, "snapshot_id", "left_semi")
+    orders = dedup_orders(of_chosen("shop_orders"))
     recosted = apply_recost(orders, recost_orders(orders, catalogue(spark, tables_dir)))
-    collections = kept_collections(spark, tables_dir).join(F.broadcast(chosen), "snapshot_id", "left_semi")
-    led = reconcile(recosted, collections, registered_scans(spark, tables_dir))
+    led = reconcile(recosted, dedup_collections(of_chosen("payouts")), registered_scans(spark, tables_dir))
     runs = read_table(spark, tables_dir, "run_snapshots")
     return led, S.kpi_rows(led, runs, default_as_of(spark, tables_dir))
 
 
-def _write_reports(led: DataFrame, kpis: DataFrame, as_of, out_dir: str, existing_kpis: str | None) -> DataFrame:
-    """Rewrite the chosen snapshots' report datasets and upsert their KPI rows into a new KPI table."""
-    for name, df in report_datasets(led, as_of).items():
-        if "snapshot_id" in df.columns:
-            W.write_partitioned(df, f"{out_dir}/reports/{name}", ["snapshot_id"])
-        else:
-            W.write_dataset(df, f"{out_dir}/reports/{name}")
-    previous = led.sparkSession.read.parquet(existing_kpis) if existing_kpis else None
-    W.write_dataset(S.upsert_kpis(previous, kpis), f"{out_dir}/kpis")
-    return kpis
-
-
 def regenerate_report(
-    spark: SparkSession,
-    tables_dir: str,
-    snapshot_ids: list[int] | None = None,
-    out_dir: str | None = None,
-    existing_kpis: str | None = None,
+    spark: SparkSession, tables_dir: str, snapshot_ids: list[int] | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Recost chosen snapshots (default: the highest in the orders) and rebuild their ledgers and reports.
 
-    Report datasets are rewritten for the chosen snapshots only (partition
-    overwrite) and their KPI rows replace the old ones in a new KPI table;
-    other snapshots' rows stay. Returns the chosen snapshots' KPI rows.
+    Report datasets and KPI rows under ``out_dir`` are replaced for the chosen snapshots only,
+    also where a dataset becomes empty; other snapshots' rows stay. Returns the chosen
+    snapshots' KPI rows.
     """
     base = out_dir or scratch_path(spark, "regenerated")
-    orders = read_table(spark, tables_dir, "shop_orders")
-    if snapshot_ids:
-        chosen = spark.createDataFrame([(int(s),) for s in snapshot_ids], "snapshot_id bigint")
-    else:
-        chosen = orders.agg(F.max("snapshot_id").alias("snapshot_id"))
-    led, kpis = _recosted_kpis(spark, tables_dir, chosen)
-    led = persisted(led)
-    kpis = persisted(kpis)
-    _write_reports(led, kpis, default_as_of(spark, tables_dir), base, existing_kpis)
+    if not snapshot_ids:
+        newest = read_table(spark, tables_dir, "shop_orders").agg(F.max("snapshot_id")).first()[0]
+        snapshot_ids = [] if newest is None else [newest]
+    chosen = spark.createDataFrame([(int(s),) for s in snapshot_ids], "snapshot_id bigint")
+    led, kpis = (persisted(df) for df in _recosted_kpis(spark, tables_dir, chosen))
+    for name, df in report_datasets(led, default_as_of(spark, tables_dir)).items():
+        W.replace_snapshots(df, f"{base}/reports/{name}", snapshot_ids)
+    _store_kpis(kpis, f"{base}/kpis", snapshot_ids)
     return kpis
 
 
@@ -168,7 +165,7 @@ def export_by_account(spark: SparkSession, tables_dir: str, out_dir: str | None
 def ordered_ledger(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
     """The all-orders sheet for one snapshot (default the active one) in display order."""
     runs = read_table(spark, tables_dir, "run_snapshots")
-    led = ledger(spark, tables_dir, S.select_snapshot(runs, kept_orders(spark, tables_dir), snapshot_id))
+    led = ledger(spark, tables_dir, S.active_snapshot(runs, snapshot_id))
     rows = led.select("snapshot_id", "order_id", "platform", "account_name", "order_date", "status", "net_profit")
     return group_position(
         rows,
@@ -189,6 +186,7 @@ def report_datasets(led: DataFrame, as_of, days: int = 30) -> dict[str, DataFram
         "accounts": R.account_summary(led),
         "all_orders": led.select(*LEDGER_COLUMNS),
         "returns": returned_orders(led),
+        "returns_audit": R.returns_audit(led),
         "items": R.item_quantities(led),
         "pending": pending_orders(led),
         "payment_methods": R.payment_method_performance(led),
@@ -208,7 +206,7 @@ def export_report(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     path = out_dir or scratch_path(spark, "report")
     runs = read_table(spark, tables_dir, "run_snapshots")
-    led = persisted(ledger(spark, tables_dir, S.select_snapshot(runs, kept_orders(spark, tables_dir), snapshot_id)))
+    led = persisted(ledger(spark, tables_dir, S.active_snapshot(runs, snapshot_id)))
     written = []
     for name, df in report_datasets(led, default_as_of(spark, tables_dir)).items():
         W.write_dataset(df, f"{path}/{name}")
@@ -253,5 +251,5 @@ def add_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def localise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display copy of the active snapshot's all-orders sheet, in Arabic."""
     runs = read_table(spark, tables_dir, "run_snapshots")
-    led = ledger(spark, tables_dir, S.select_snapshot(runs, kept_orders(spark, tables_dir)))
+    led = ledger(spark, tables_dir, S.active_snapshot(runs))
     return localise_ledger(led)

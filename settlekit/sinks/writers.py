@@ -31,6 +31,18 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     )
 
 
+def replace_snapshots(df: DataFrame, path: str, snapshot_ids: list[int]) -> None:
+    """Store the rows of ``df`` in place of all that ``path`` holds for the given snapshots.
+
+    Other snapshots keep their files. A snapshot without rows in ``df`` is overwritten with an
+    empty partition, so nothing of its earlier rows remains.
+    """
+    write_partitioned(df, path, ["snapshot_id"])
+    written = {r[0] for r in df.select("snapshot_id").distinct().collect()}
+    for empty in sorted(set(snapshot_ids) - written):
+        df.drop("snapshot_id").limit(0).write.mode("overwrite").parquet(f"{path}/snapshot_id={empty}")
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Persist orders or collections under their snapshot partitions."""
     write_partitioned(df, path, ["snapshot_id"])
@@ -42,16 +54,22 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def write_by_account(ledger: DataFrame, path: str) -> None:
-    """Ledger split into one folder per platform and account (exact text)."""
-    write_partitioned(ledger, path, ["platform", "account_name"])
+    """Ledger split into one folder per platform and account (exact text).
+
+    Folder names cannot tell a missing value from a blank one, so each row also says which it has.
+    """
+    marked = ledger.withColumns({f"{c}_missing": F.col(c).isNull() for c in ("platform", "account_name")})
+    write_partitioned(marked, path, ["platform", "account_name"])
 
 
 def read_by_account(spark: SparkSession, path: str, ledger_schema: T.StructType) -> DataFrame:
-    """Read an account split back; a blank account (stored as the default partition) reads as blank."""
-    df = read_partitioned(spark, path, ledger_schema)
-    return df.withColumn("account_name", F.coalesce(F.col("account_name"), F.lit(""))).withColumn(
-        "platform", F.coalesce(F.col("platform"), F.lit(""))
-    )
+    """Read an account split back, blank and missing names as they were."""
+    schema = ledger_schema
+    for c in ("platform", "account_name"):
+        schema = T.StructType([T.StructField(f"{c}_missing", T.BooleanType()), *schema.fields])
+    df = read_partitioned(spark, path, schema)
+    names = {c: F.when(~F.col(f"{c}_missing"), F.coalesce(F.col(c), F.lit(""))) for c in ("platform", "account_name")}
+    return df.withColumns(names).select(*ledger_schema.fieldNames())
 
 
 def partition_schema(df: DataFrame, partition_cols: list[str]) -> T.StructType:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from settlekit.functions.amounts import clean_amounts
 from settlekit.functions.dates import clean_dates
 from settlekit.functions.text import clean_header_strict, strip_ws
-from settlekit.operators.accounts import small_side
 from settlekit.schemas import MONEY
 from settlekit.sources.inbox import file_context, file_manifest, repair_wrapped_lines
 
@@ -120,7 +119,7 @@ def profile_positions(context: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
 
 def _rows(context: DataFrame, rows: DataFrame) -> DataFrame:
-    return repair_wrapped_lines(rows).drop("repaired").join(small_side(context), "file_id").filter(
+    return repair_wrapped_lines(rows).drop("repaired").join(context, "file_id").filter(
         F.col("row_no") > F.col("header_row")
     )
 

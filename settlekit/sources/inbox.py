@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.text import clean_header_loose, clean_header_strict, strip_ws
-from settlekit.operators.accounts import small_side
 from settlekit.operators.ranking import global_position
 
 # Extensions the loader reads.
@@ -125,7 +124,7 @@ def _header_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
 def locate_header(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Zero-based header row per file by feed rules, and the number of data rows below it."""
     headers = _header_rows(files, rows)
-    below = rows.select("file_id", "row_no").distinct().join(small_side(headers), "file_id").filter(
+    below = rows.select("file_id", "row_no").distinct().join(headers, "file_id").filter(
         F.col("row_no") > F.col("header_row")
     )
     counts = below.groupBy("file_id").agg(F.count("*").alias("data_rows"))
@@ -204,7 +203,7 @@ def header_cells(files: DataFrame, rows: DataFrame, headers: DataFrame | None =
     hdr = headers if headers is not None else _header_rows(files, rows)
     line = (
         repair_wrapped_lines(rows.filter(F.col("row_no") < HEADER_SCAN_ROWS))
-        .join(small_side(hdr), "file_id")
+        .join(hdr, "file_id")
         .filter(F.col("row_no") == F.col("header_row"))
         .groupBy("file_id")
         .agg(F.first("cells").alias("cells"))
@@ -341,9 +340,8 @@ def file_context(files: DataFrame, rows: DataFrame) -> DataFrame:
 def data_rows(context: DataFrame, rows: DataFrame) -> DataFrame:
     """Repaired rows below each file's header row, with the per-file context attached.
 
-    The context has one row per file; it is broadcast after a size check so
-    the rows are never shuffled by file id.
+    The context has one row per file, so adaptive execution can broadcast it and leave the
+    rows where they are.
     """
     repaired = repair_wrapped_lines(rows).drop("repaired")
-    ctx = small_side(context)
-    return repaired.join(ctx, "file_id").filter(F.col("row_no") > F.col("header_row"))
+    return repaired.join(context, "file_id").filter(F.col("row_no") > F.col("header_row"))

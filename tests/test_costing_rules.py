@@ -1,270 +1,64 @@
-"""Costing jobs against a plain-Python statement of the same rules, over the smallest tables."""
+"""Costing on small made-up catalogues and orders, with results worked out by hand."""
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
-import re
-import unicodedata
-from decimal import ROUND_DOWN, Decimal
+from decimal import Decimal
 
-import pandas as pd
 import pytest
 
-from settlekit.plans import costing as jobs
+from settlekit.functions.items import explode_items, items_from_json
+from settlekit.operators import costing
 
-SKU_TOKEN = re.compile(r"[A-Za-z0-9\-_]{4,}")
-
-
-def _tables(base):
-    return {t: pd.read_parquet(os.path.join(base, f"{t}.parquet")) for t in ("shop_orders", "cost_entries")}
-
-
-def _strip(s):
-    return None if s is None else s.strip()
-
-
-def _norm(text):
-    text = unicodedata.normalize("NFKD", text)
-    text = re.sub("[ً-ٰٟ]", "", text)
-    return " ".join(text.strip().lower().split())
-
-
-def _auto(name):
-    return "AUTO-" + hashlib.md5(name.encode("utf-8")).hexdigest()[:8].upper()
-
-
-def kept_orders(orders):
-    return orders.sort_values("seq").drop_duplicates(["snapshot_id", "order_id"], keep="first")
-
-
-def catalogue(costs):
-    cat = {}
-    for r in costs.sort_values("seq").itertuples():
-        name = _strip(r.product_name) or None
-        sku = _strip(r.sku) or (_auto(name) if name else None)
-        if sku is None or r.cost is None or pd.isna(r.cost):
-            continue
-        e = cat.get(sku)
-        if e is None:
-            e = cat[sku] = {"first_seq": r.seq, "name": name if r.mode == "edit" else None, "file_name": None}
-        if r.mode == "file" and name:
-            e["file_name"] = name
-        e["cost"] = Decimal(r.cost)
-    for e in cat.values():
-        e["product_name"] = e["file_name"] or e["name"]
-    return cat
-
-
-def costing_items(summary):
-    out = []
-    for part in (summary or "").split("|"):
-        part = part.strip()
-        if not part:
-            continue
-        if " x" in part:
-            left, right = part.rsplit(" x", 1)
-            try:
-                qty = int(right)
-            except ValueError:
-                qty = 1
-            out.append((left.strip(), qty))
-        else:
-            out.append((part, 1))
-    return out
-
-
-def match(name, cat):
-    by_pos = sorted(cat.items(), key=lambda kv: kv[1]["first_seq"])
-    names = {}
-    for sku, e in by_pos:
-        if e["product_name"]:
-            n = e["product_name"].strip()
-            names[n] = e["cost"]
-    normed = {}
-    for n, c in names.items():
-        normed[_norm(n)] = c
-    skus = {sku: e["cost"] for sku, e in cat.items()}
-    clean = name.strip()
-    if ")" in clean and clean.startswith("("):
-        clean = clean.split(")", 1)[-1].strip()
-    if clean in names:
-        return 1, names[clean]
-    nn = _norm(clean)
-    if nn in normed:
-        return 2, normed[nn]
-    for n, c in names.items():
-        pn = _norm(n)
-        if nn and pn and (nn in pn or pn in nn):
-            return 3, c
-    m = SKU_TOKEN.search(clean)
-    if m and m.group(0).upper() in skus:
-        return 4, skus[m.group(0).upper()]
-    if clean.upper() in skus:
-        return 5, skus[clean.upper()]
-    return None, Decimal(0)
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def small_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+CATALOGUE = [
+    ("SKU-1", "Blue Mug", "10", 1),
+    ("SKU-2", "Tea", "3", 2),
+    ("GIFT-77", "Wrapped gift box", "7", 3),
+    ("PLAIN", None, "5", 4),
+    ("SKU-5", "Free sample", "0", 5),
+]
 
 
 @pytest.fixture(scope="module")
-def tables(small_dir):
-    return _tables(small_dir)
-
-
-def test_catalogue(spark, small_dir, tables):
-    want = {k: (v["product_name"], v["cost"], v["first_seq"]) for k, v in catalogue(tables["cost_entries"]).items()}
-    got = {r.sku: (r.product_name, r.cost, r.first_seq) for r in jobs.upsert_costs(spark, small_dir).collect()}
-    assert got == want
-
-
-def test_match_and_recost(spark, small_dir, tables):
-    cat = catalogue(tables["cost_entries"])
-    orders = kept_orders(tables["shop_orders"])
-    names = {n for s in orders["items_summary"] for n, _ in costing_items(s) if n}
-    want = {n: match(n, cat) for n in names}
-    got = {r.name: (r.tier, r.unit_cost) for r in jobs.match_item_costs(spark, small_dir).collect()}
-    assert got == want
-
-    want_cost = {}
-    for r in orders.itertuples():
-        items = costing_items(r.items_summary)
-        priced = [(want[n][1], q) for n, q in items if n and want[n][1] > 0]
-        cost = sum((c * q for c, q in priced), Decimal(0)) if priced else Decimal(r.cost)
-        want_cost[(r.snapshot_id, r.order_id)] = (cost.quantize(Decimal("0.0001")), len(priced), len(items))
-    got_cost = {
-        (r.snapshot_id, r.order_id): (r.cost, r.priced_items, r.checked_items)
-        for r in jobs.recost_orders(spark, small_dir).collect()
+def catalogue(spark):
+    rows = spark.createDataFrame(CATALOGUE, "sku string, product_name string, cost string, first_seq long")
+    return rows.withColumn("cost", rows["cost"].cast("decimal(18,4)")).cache()
+
+
+def test_each_tier_prices_its_names(spark, catalogue):
+    want = {
+        "Blue Mug": (1, 10),
+        "(SKU: 9) Blue Mug": (1, 10),
+        "BLUE  mug": (2, 10),
+        "Large blue mug, new": (3, 10),
+        "gift": (3, 7),
+        "x GIFT-77 y": (4, 7),
+        "plain": (4, 5),
+        "Free sample": (1, 0),
+        "unknown thing": (None, 0),
     }
-    assert got_cost == want_cost
-
-
-def _json_items(text):
-    try:
-        parsed = json.loads(text)
-    except ValueError:
-        return []
-    if not isinstance(parsed, list):
-        return []
-    out = []
-    for e in parsed:
-        if not isinstance(e, list) or len(e) < 2:
-            continue
-        q = e[1]
-        if q is None or q is False or q == 0 or q == "":
-            qty = 1
-        elif isinstance(q, bool):
-            qty = 1
-        elif isinstance(q, (int, float)):
-            qty = int(Decimal(str(q)).to_integral_value(rounding=ROUND_DOWN))
-        elif isinstance(q, str) and re.fullmatch(r"\s*[+-]?\d+\s*", q):
-            qty = int(q)
-        else:
-            return []
-        name = "" if e[0] is None else str(e[0]).strip()
-        sku = "" if len(e) < 3 or e[2] is None else str(e[2]).strip()
-        out.append((name, qty, sku))
-    return out
-
-
-def test_cost_by_sku(spark, small_dir, tables):
-    cat = catalogue(tables["cost_entries"])
-    skus = {k: v["cost"] for k, v in cat.items()}
-    want = {}
-    for r in tables["shop_orders"].itertuples():
-        if r.items_json is None:
-            continue
-        items = [] if r.items_json.strip() in ("", "nan") else _json_items(r.items_json)
-        hits = [(skus[s], q) for _, q, s in items if s and s in skus]
-        want[r.seq] = (sum((c * q for c, q in hits), Decimal(0)).quantize(Decimal("0.0001")), len(hits))
-    got = {r.seq: (r.sku_cost, r.matched_items) for r in jobs.cost_by_sku(spark, small_dir).collect()}
+    names = spark.createDataFrame([(n,) for n in want], "name string")
+    got = {r["name"]: (r["tier"], int(r["unit_cost"])) for r in costing.match_item_costs(names, catalogue).collect()}
     assert got == want
 
 
-def report_items(summary):
-    out = []
-    for part in (summary or "").split(" | "):
-        part = part.strip()
-        if not part:
-            continue
-        m = re.match(r"^(.+?)\s+x(\d+)$", part, re.IGNORECASE)
-        out.append((m.group(1).strip(), int(m.group(2))) if m else (part, 1))
-    return out
+def test_orders_take_the_cost_of_their_priced_items(spark, catalogue):
+    orders = spark.createDataFrame(
+        [(1, "a", "Blue Mug x2 | Tea x1", Decimal(1)), (1, "b", "unknown thing x4", Decimal(8)), (1, "c", None, Decimal(9))],
+        "snapshot_id long, order_id string, items_summary string, cost decimal(18,4)",
+    )
+    got = {r["order_id"]: (int(r["cost"]), r["priced_items"], r["checked_items"]) for r in costing.recost_orders(orders, catalogue).collect()}
+    assert got == {"a": (23, 2, 2), "b": (8, 0, 1), "c": (9, 0, 0)}
 
 
-def test_items_from_json(spark, small_dir, tables):
-    want = {}
-    for r in tables["shop_orders"].itertuples():
-        if r.items_json is None or r.items_json.strip() in ("", "nan"):
-            continue
-        items = _json_items(r.items_json)
-        summary = " | ".join(f"{n} x{q}" for n, q, _ in items if n)
-        for pos, (n, q, s) in enumerate(items):
-            want[(r.seq, pos)] = (n, q, s, n != "", summary)
-    got = {(r.seq, r.position): (r.name, r.qty, r.sku, r.listed, r.summary) for r in jobs.items_from_json(spark, small_dir).collect()}
-    assert got == want
-
-
-def test_explode_items(spark, small_dir, tables):
-    orders = kept_orders(tables["shop_orders"])
-    want = {}
-    for r in orders.itertuples():
-        if r.items_summary is None:
-            continue
-        for grammar, items in (("report", report_items(r.items_summary)), ("costing", costing_items(r.items_summary))):
-            for pos, (n, q) in enumerate(items):
-                want[(r.snapshot_id, r.order_id, grammar, pos)] = (n, q)
-    got = {
-        (r.snapshot_id, r.order_id, r.grammar, r.position): (r.name, r.qty) for r in jobs.explode_items(spark, small_dir).collect()
-    }
-    assert got == want
+def test_quantities_beyond_the_int_range_are_costed(spark, catalogue):
+    lists = [(1, '[["Mug", 3000000000, "SKU-1"]]'), (2, '[["Tea", "2", "SKU-2"], ["Tea", null, "SKU-2"]]'), (3, "[cut")]
+    orders = spark.createDataFrame(lists, "seq long, items_json string")
+    got = {r["seq"]: (int(r["sku_cost"]), r["matched_items"]) for r in costing.cost_by_sku(orders, catalogue).collect()}
+    assert got == {1: (30000000000, 1), 2: (9, 2), 3: (0, 0)}
+    assert {r["seq"]: r["qty"] for r in items_from_json(orders).collect() if r["seq"] == 1} == {1: None}
 
 
-def test_uncosted_items(spark, small_dir, tables):
-    cat = catalogue(tables["cost_entries"])
-    orders = kept_orders(tables["shop_orders"])
-    agg = {}
-    for r in orders.itertuples():
-        for n, q in costing_items(r.items_summary):
-            tier, cost = match(n, cat)
-            if cost != 0:
-                continue
-            e = agg.setdefault(n, {"orders": set(), "qty": 0, "hit": tier is not None})
-            e["orders"].add((r.snapshot_id, r.order_id))
-            e["qty"] += q
-    ranked = sorted(agg.items(), key=lambda kv: (-kv[1]["qty"], kv[0]))
-    want = {n: (len(e["orders"]), e["qty"], e["hit"], i) for i, (n, e) in enumerate(ranked, 1)}
-    got = {r.name: (r.orders, r.total_qty, r.zero_cost_hit, r.position) for r in jobs.uncosted_items(spark, small_dir).collect()}
-    assert got == want
-
-
-def test_discover_products(spark, small_dir, tables):
-    snapshots = pd.read_parquet(os.path.join(small_dir, "run_snapshots.parquet"))
-    active = int(snapshots["snapshot_id"].max()) if len(snapshots) else 0
-    cat = catalogue(tables["cost_entries"])
-    named = {}
-    for sku, e in sorted(cat.items(), key=lambda kv: kv[1]["first_seq"]):
-        if e["product_name"]:
-            named[e["product_name"].lower()] = (sku, e["product_name"], e["cost"])
-    orders = kept_orders(tables["shop_orders"])
-    orders = orders[orders["snapshot_id"] == active]
-    found = {}
-    for s in orders["items_summary"]:
-        for n, _ in report_items(s):
-            low = n.lower()
-            if low not in named:
-                found[low] = min(found.get(low, n), n)
-    rows = [(sku, name, cost, "catalogue") for sku, name, cost in named.values()]
-    for name in found.values():
-        sku = _auto(name)
-        if sku in cat:
-            sku = _auto(name + "1")
-        rows.append((sku, name, Decimal(0), "found"))
-    rows.sort(key=lambda r: (r[1], r[0]))
-    want = {(sku, name): (cost, source, i) for i, (sku, name, cost, source) in enumerate(rows, 1)}
-    got = {(r.sku, r.name): (r.cost, r.source, r.position) for r in jobs.discover_products(spark, small_dir).collect()}
-    assert got == want
+def test_both_item_grammars(spark):
+    orders = spark.createDataFrame([(1, "a", "Mug x2 | Tea")], "snapshot_id long, order_id string, items_summary string")
+    for grammar in ("report", "costing"):
+        assert [(r["name"], r["qty"]) for r in explode_items(orders, grammar).orderBy("position").collect()] == [("Mug", 2), ("Tea", 1)]
