@@ -29,19 +29,16 @@ def clean_amounts(col: Column | str) -> Column:
 def numeric_order_id(col: Column | str) -> Column:
     """Numeric-style id: a number keeps its integer part (truncated, no leading zeros); other text is kept.
 
-    The integer part is cut from the digits themselves, so ids of any length stay exact.
+    The integer part is cut from the digits themselves, so ids of any length stay exact. Numbers
+    in exponent form are read as decimals; those beyond 30 integer digits are kept as text.
     """
     c = F.col(col) if isinstance(col, str) else col
     t = strip_ws(c)
     num = _ascii_digits(t)
-    part = lambda i: F.regexp_extract(num, r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", i)
-    digits = F.concat(part(2), part(3))
-    point = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
-    shifted = F.concat(F.substring(digits, F.lit(1), F.greatest(point, F.lit(0))), F.repeat(F.lit("0"), point - F.length(digits)))
-    bare = F.regexp_replace(shifted, "^0+", "")
-    whole = F.when(bare == "", "0").otherwise(F.concat(F.when(part(1) == "-", "-").otherwise(""), bare))
-    finite = num.rlike(NUMBER) & ~F.isnan(num.try_cast("double")) & (F.abs(num.try_cast("double")) < float("inf"))
-    return F.when(~is_missing_marker(t), F.when(finite, whole).otherwise(t))
+    plain = F.regexp_replace(num, r"^\+?(-?)0*([0-9]*)(\.[0-9]*)?$", "$1$2")
+    scaled = F.regexp_replace(num.try_cast("decimal(38,8)").cast("string"), r"\..*$", "")
+    whole = F.regexp_replace(F.when(num.rlike("[eE]"), scaled).otherwise(plain), "^-?0?$", "0")
+    return F.when(~is_missing_marker(t), F.coalesce(F.when(num.rlike(NUMBER), whole), t))
 
 
 def _noon_keep(text: Column) -> Column:

@@ -196,9 +196,8 @@ def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Co
     prices (statements classed as orders) last, so first-wins keeps priced rows.
     """
     at = F.lit(as_of).cast("timestamp")
-    usable = I.file_manifest(files).select("file_id")
-    listed, files = files, files.join(usable, "file_id", "left_semi")
-    rows = rows.join(usable, "file_id", "left_semi")
+    listed, files = files, persisted(I.usable_files(files))
+    rows = persisted(rows.join(files.select("file_id"), "file_id", "left_semi"))
     ctx = persisted(I.file_context(files, rows))
     # Lines are read and repaired once; every normaliser reads this copy (repair leaves it unchanged).
     rows = persisted(I.repair_wrapped_lines(rows).drop("repaired"))

@@ -26,11 +26,15 @@ def file_extension(name: Column) -> Column:
     return F.lower(F.when(name.contains("."), F.substring_index(name, ".", -1)).otherwise(F.lit("")))
 
 
+def usable_files(files: DataFrame) -> DataFrame:
+    """Inbox files that can hold an export: no '~$' lock files, readable extensions only."""
+    name = F.col("file_name")
+    return files.filter(~name.startswith("~$") & file_extension(name).isin(*READABLE_EXTENSIONS))
+
+
 def file_manifest(files: DataFrame) -> DataFrame:
     """Usable inbox files, newest first: no '~$' lock files, readable extensions only."""
-    name = F.col("file_name")
-    usable = files.filter(~name.startswith("~$") & file_extension(name).isin(*READABLE_EXTENSIONS))
-    rows = usable.select(
+    rows = usable_files(files).select(
         "file_id",
         "file_name",
         "modified_at",
