@@ -18,7 +18,9 @@ from settlekit.functions.dates import clean_dates as _clean_dates
 from settlekit.operators.dedup import dedup_collections, dedup_orders
 from settlekit.plans.base import persisted
 from settlekit.schemas import COLLECTION_SCHEMA, MONEY, ORDER_SCHEMA
+from settlekit.session import scratch_path
 from settlekit.sources import feeds as N
+from settlekit.sources import files as X
 from settlekit.sources import generic as G
 from settlekit.sources import inbox as I
 from settlekit.sources.tables import read_table
@@ -33,6 +35,16 @@ def inbox_as_of(files: DataFrame) -> Column:
     return files.select(F.max("modified_at").cast("date")).scalar()
 
 
+def read_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of cells of every text export among the stored files."""
+    return X.read_delimited(read_table(spark, tables_dir, "raw_exports"))
+
+
+def read_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of cells of the first sheet of every workbook among the stored files."""
+    return X.read_workbooks(read_table(spark, tables_dir, "raw_exports"))
+
+
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.file_manifest(read_table(spark, tables_dir, "feed_files"))
 
@@ -188,6 +200,15 @@ def _seq(rank: Column, row_no: Column) -> Column:
     return F.shiftleft(rank, 32) + row_no.cast("long")
 
 
+def _lines_by_feed(rows: DataFrame, context: DataFrame) -> DataFrame:
+    """Repaired lines of the files in ``context``, stored by feed: reading one feed leaves the others on disk."""
+    feeds = context.select("file_id", *[F.coalesce(c, F.lit("none")).alias(c) for c in ("order_feed", "settlement_feed")])
+    path = scratch_path(rows.sparkSession, "inbox-lines")
+    lines = I.repair_wrapped_lines(rows).join(feeds, "file_id")
+    lines.write.partitionBy("order_feed", "settlement_feed").parquet(path)
+    return rows.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Column, as_of) -> Inbox:
     """Every inbox file as canonical order rows, collection rows, cost changes and rejected files.
 
@@ -197,26 +218,31 @@ def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Co
     """
     at = F.lit(as_of).cast("timestamp")
     listed, files = files, persisted(I.usable_files(files))
-    rows = persisted(rows.join(files.select("file_id"), "file_id", "left_semi"))
-    ctx = persisted(I.file_context(files, rows))
-    # Lines are read and repaired once; every normaliser reads this copy (repair leaves it unchanged).
-    rows = persisted(I.repair_wrapped_lines(rows).drop("repaired"))
+    ctx = persisted(I.file_context(files, persisted(rows.filter(F.col("row_no") < I.HEADER_SCAN_ROWS))))
+    lines = _lines_by_feed(rows, ctx)
+
+    def orders_in(feed: str) -> DataFrame:
+        return lines.filter(F.col("order_feed") == feed).drop("order_feed", "settlement_feed")
+
+    def payouts_in(feed: str) -> DataFrame:
+        return lines.filter(F.col("settlement_feed") == feed).drop("order_feed", "settlement_feed")
+
     order_parts = [
-        N.noon_orders(files, rows, ctx),
-        N.trendyol_orders(files, rows, ctx),
-        N.amazon_orders(files, rows, ctx),
-        N.salla_orders(files, rows, ctx),
-        N.website_orders(files, rows, ctx),
+        N.noon_orders(files, orders_in("Noon"), ctx),
+        N.trendyol_orders(files, orders_in("Trendyol"), ctx),
+        N.amazon_orders(files, orders_in("Amazon"), ctx),
+        N.salla_orders(files, orders_in("Ilasouq Orders"), ctx),
+        N.website_orders(files, orders_in("Website"), ctx),
     ]
     coll_parts = [
-        N.tabby_collections(files, rows, ctx),
-        N.smsa_collections(files, rows, ctx),
-        N.salla_collections(files, rows, as_of, ctx),
-        N.noon_collections(files, rows, ctx),
-        N.trendyol_collections(files, rows, ctx),
-        N.amazon_collections(files, rows, ctx),
-        N.tamara_collections(files, rows, ctx),
-        N.website_collections(files, rows, as_of, ctx),
+        N.tabby_collections(files, payouts_in("Tabby"), ctx),
+        N.smsa_collections(files, payouts_in("SMSA"), ctx),
+        N.salla_collections(files, payouts_in("Ilasouq"), as_of, ctx),
+        N.noon_collections(files, payouts_in("Noon"), ctx),
+        N.trendyol_collections(files, payouts_in("Trendyol"), ctx),
+        N.amazon_collections(files, payouts_in("Amazon"), ctx),
+        N.tamara_collections(files, payouts_in("Tamara"), ctx),
+        N.website_collections(files, payouts_in("Website"), as_of, ctx),
     ]
     orders = order_parts[0]
     for p in order_parts[1:]:
@@ -260,7 +286,7 @@ def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Co
     coll_rows = canonical(colls, COLLECTION_SCHEMA).drop("week_number", "year")
     coll_rows = add_calendar(coll_rows, "collection_date").select(*COLLECTION_SCHEMA.fieldNames())
 
-    costs = N.cost_list(files, rows, ctx).join(ranks, "file_id").select(
+    costs = N.cost_list(files, orders_in("Product Costs"), ctx).join(ranks, "file_id").select(
         _seq(F.col("file_rank"), F.col("row_no")).alias("seq"),
         "sku",
         "product_name",

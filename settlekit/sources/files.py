@@ -1,184 +1,141 @@
-"""Decoding export files into numbered rows of text cells.
-
-Files are listed with Spark's ``binaryFile`` source and decoded on executors,
-one file per row, in Arrow batches (``mapInPandas``). Delimited text tries
-encodings and separators in a fixed order; workbooks are read from their
-XML parts (first sheet, shared and inline strings, sparse cells). Parallelism
-is per file; a very large delimited file of a known dialect should be read
-with the splittable CSV source instead.
+"""Export files as numbered rows of text cells.
+
+Both readers take a table of files with their bytes (``file_id``, ``file_name``, ``content``),
+such as ``export_files`` lists from a folder. Delimited text is decoded and split by Spark
+expressions; its lines are spread over all tasks before their cells are split. A workbook is
+unpacked by one task, which its format bounds: a sheet has at most 1,048,576 rows.
 """
 
 from __future__ import annotations
 
-import csv
 import io
 import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Encodings tried in order; the first that decodes and splits into more than one column wins.
-ENCODINGS = ("utf-8-sig", "cp1256", "latin1")
-SEPARATORS = (",", ";", "\t")
-
-ROWS_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("row_no", T.IntegerType()),
-        T.StructField("cells", T.ArrayType(T.StringType())),
-        T.StructField("encoding", T.StringType()),
-        T.StructField("separator", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
-def _split(text: str, sep: str) -> list[list[str]]:
-    return list(csv.reader(io.StringIO(text, newline=""), delimiter=sep))
-
-
-def decode_delimited(data: bytes) -> tuple[list[list[str]], str | None, str | None]:
-    """Rows of a delimited export: first encoding and separator giving more than one column."""
-    fallback = None
-    for enc in ENCODINGS:
-        try:
-            text = data.decode(enc)
-        except UnicodeDecodeError:
-            continue
-        seps = list(SEPARATORS)
-        try:
-            sniffed = csv.Sniffer().sniff(text[:4096]).delimiter
-            if sniffed not in seps:
-                seps.append(sniffed)
-        except csv.Error:
-            pass
-        for sep in seps:
-            try:
-                rows = _split(text, sep)
-            except csv.Error:
-                continue
-            if any(len(r) > 1 for r in rows):
-                return rows, enc, sep
-            if fallback is None:
-                fallback = (rows, enc, sep)
-    if fallback is not None:
-        return fallback
-    return [], None, None
-
-
-_NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "p": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-_REF = re.compile(r"([A-Z]+)(\d+)")
-
-
-def _column_index(ref: str) -> int:
-    letters = _REF.match(ref).group(1)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
 
-def decode_workbook(data: bytes) -> list[list[str]]:
-    """Cell text of the first sheet of an xlsx workbook, rows in sheet order, gaps as blank cells."""
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-        first = book.find("m:sheets/m:sheet", _NS)
-        rid = first.get(f"{{{_NS['r']}}}id")
-        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(rel.get("Target") for rel in rels.findall("p:Relationship", _NS) if rel.get("Id") == rid)
-        sheet_path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-        sheet = ElementTree.fromstring(z.read(sheet_path))
-    rows: list[list[str]] = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        r_index = int(row.get("r")) - 1 if row.get("r") else len(rows)
-        while len(rows) < r_index:
-            rows.append([])
-        cells: list[str] = []
-        for c in row.findall("m:c", _NS):
-            col = _column_index(c.get("r")) if c.get("r") else len(cells)
-            while len(cells) < col:
-                cells.append("")
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                value = shared[int(v.text)]
-            elif kind == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                value = _text(is_node) if is_node is not None else ""
-            else:
-                value = v.text if v is not None and v.text is not None else ""
-            cells.append(value)
-        rows.append(cells)
-    return rows
-
-
-def _emit(path: str, rows: list[list[str]], enc, sep, error) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "path": [path] * len(rows),
-            "row_no": list(range(len(rows))),
-            "cells": rows,
-            "encoding": [enc] * len(rows),
-            "separator": [sep] * len(rows),
-            "error": [error] * len(rows),
-        }
+from settlekit.functions.delimited import SEPARATORS, separator_of, split_cells, split_lines
+from settlekit.sources.inbox import file_extension
+
+# The upper 128 bytes as Latin-1 and as Windows-1256 characters.
+_UPPER = bytes(range(128, 256))
+_LATIN_1, _WINDOWS_1256 = _UPPER.decode("latin-1"), _UPPER.decode("cp1256")
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+ROWS_A_BATCH = 10_000
+
+
+def export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` with its bytes; its path serves as file_id."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.col("path").alias("file_id"), F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "content")
+
+
+def _named(files: DataFrame, *extensions: str) -> DataFrame:
+    """Files of these extensions in any case, without the lock files of open documents."""
+    return files.where(file_extension(F.col("file_name")).isin(*extensions) & ~F.col("file_name").startswith("~$"))
+
+
+def read_delimited(files: DataFrame) -> DataFrame:
+    """Lines of every .csv and .txt file: file_id, row_no, cells, encoding, separator and error.
+
+    Text that is not valid UTF-8 is read as Windows-1256. The separator is the one that the
+    whole file uses most outside quotes. A blank line has no cells. An empty file gives one row
+    with an error and neither row number nor cells.
+    """
+    raw = F.col("content").cast("string")
+    arabic = F.translate(F.decode("content", "ISO-8859-1"), _LATIN_1, _WINDOWS_1256)
+    texts = _named(files, "csv", "txt").select("file_id", F.is_valid_utf8(raw).alias("utf8"), F.when(F.is_valid_utf8(raw), raw).otherwise(arabic).alias("text"))
+    texts = texts.select("file_id", "utf8", F.regexp_replace("text", "^﻿", "").alias("text"))
+    lines = texts.select("file_id", "utf8", separator_of(F.col("text")).alias("separator"), F.posexplode_outer(split_lines(F.col("text"))).alias("row_no", "line"))
+    cells: Column = F.when(F.col("line") == "", F.array().cast("array<string>"))
+    for separator in SEPARATORS:
+        cells = cells.when(F.col("separator") == separator, split_cells(F.col("line"), separator))
+    return lines.repartition("file_id", "row_no").select(
+        "file_id",
+        "row_no",
+        cells.alias("cells"),
+        F.when(F.col("utf8"), "utf-8").otherwise("windows-1256").alias("encoding"),
+        "separator",
+        F.when(F.col("line").isNull(), "empty file").alias("error"),
     )
 
 
-def _decode_text_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows, enc, sep = decode_delimited(bytes(content))
-            if rows:
-                yield _emit(path, rows, enc, sep, None)
-            else:
-                yield _emit(path, [[]], None, None, "unreadable or empty")
-
-
-def _decode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                rows = decode_workbook(bytes(content))
-                yield _emit(path, rows or [[]], None, None, None if rows else "empty workbook")
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, StopIteration, AttributeError) as exc:
-                yield _emit(path, [[]], None, None, f"unreadable workbook: {type(exc).__name__}")
-
-
-def _listing(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
-    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
-    return files.filter(~name.startswith("~$")).select("path", "content")
+def _text(node: ElementTree.Element | None) -> str:
+    return "" if node is None else "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
 
 
-def read_delimited(spark: SparkSession, folder: str) -> DataFrame:
-    """Every .csv and .txt file under ``folder`` as numbered rows of text cells, decoded per file."""
-    return _listing(spark, folder, "*.{csv,txt,CSV,TXT}").mapInPandas(_decode_text_files, ROWS_SCHEMA)
+def _column(reference: str) -> int:
+    """Zero-based column of a cell reference such as AB12."""
+    n = 0
+    for letter in re.match("[A-Z]*", reference).group():
+        n = n * 26 + ord(letter) - 64
+    return n - 1
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The first sheet of every .xlsx file under ``folder`` as numbered rows of text cells."""
-    return _listing(spark, folder, "*.{xlsx,XLSX}").mapInPandas(_decode_workbooks, ROWS_SCHEMA)
+def sheet_rows(data: bytes) -> Iterator[list[str]]:
+    """Rows of a workbook's first sheet, with blank rows and cells where the file leaves them out."""
+    with zipfile.ZipFile(io.BytesIO(data)) as parts:
+        sheet = ElementTree.fromstring(parts.read("xl/workbook.xml")).find(f"{_MAIN}sheets/{_MAIN}sheet")
+        links = {r.get("Id"): r.get("Target") for r in ElementTree.fromstring(parts.read("xl/_rels/workbook.xml.rels"))}
+        target = links[sheet.get(_RELATION)]
+        shared = []
+        if "xl/sharedStrings.xml" in parts.namelist():
+            shared = [_text(s) for s in ElementTree.fromstring(parts.read("xl/sharedStrings.xml")).findall(f"{_MAIN}si")]
+        done = 0
+        with parts.open(target.lstrip("/") if target.startswith("/") else f"xl/{target}") as xml:
+            for _, row in ElementTree.iterparse(xml):
+                if row.tag != f"{_MAIN}row":
+                    continue
+                number = int(row.get("r") or done + 1)
+                yield from ([] for _ in range(done + 1, number))
+                cells: list[str] = []
+                for c in row.findall(f"{_MAIN}c"):
+                    cells += [""] * (_column(c.get("r") or "") - len(cells))
+                    value = c.findtext(f"{_MAIN}v") or ""
+                    cells.append(shared[int(value)] if c.get("t") == "s" and value else _text(c.find(f"{_MAIN}is")) or value)
+                yield cells
+                done = number
+                row.clear()
+
+
+def read_workbooks(files: DataFrame) -> DataFrame:
+    """Rows of the first sheet of every .xlsx file: file_id, row_no, cells and error.
+
+    A file that is no workbook, or has an empty first sheet, gives one row with an error and
+    neither row number nor cells.
+    """
+    names = ["file_id", "row_no", "cells", "error"]
+
+    def read(batches):
+        for batch in batches:
+            id_type = batch.schema.field(0).type
+
+            def rows_of(key, rows, first, error=None):
+                numbers = [None] if error else range(first, first + len(rows))
+                columns = [[key] * len(numbers), numbers, [None] if error else rows, [error] * len(numbers)]
+                types = [id_type, pa.int32(), pa.list_(pa.string()), pa.string()]
+                return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+            for key, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                first, rows, error = 0, [], None
+                try:
+                    for cells in sheet_rows(content or b""):
+                        rows.append(cells)
+                        if len(rows) == ROWS_A_BATCH:
+                            yield rows_of(key, rows, first)
+                            first, rows = first + len(rows), []
+                except (zipfile.BadZipFile, ElementTree.ParseError, AttributeError, LookupError, ValueError) as fault:
+                    error = f"unreadable workbook: {type(fault).__name__}"
+                if rows:
+                    yield rows_of(key, rows, first)
+                if error or not first + len(rows):
+                    yield rows_of(key, [], 0, error or "empty sheet")
+
+    kind = files.schema["file_id"].dataType.simpleString()
+    return _named(files, "xlsx").select("file_id", "content").mapInArrow(read, f"file_id {kind}, row_no int, cells array<string>, error string")

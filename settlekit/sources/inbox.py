@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlekit.functions.delimited import split_cells
 from settlekit.functions.text import clean_header_loose, clean_header_strict, strip_ws
 from settlekit.operators.ranking import global_position
 
@@ -137,53 +138,12 @@ def locate_header(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-# Reader states while splitting one CSV line: start of field, unquoted field,
-# quoted field, quote seen inside a quoted field.
-_START, _PLAIN, _QUOTED, _QUOTE_SEEN = 0, 1, 2, 3
-
-
-def split_csv_line(line: Column) -> Column:
-    """Cells of one comma-separated line with double-quote quoting, as a standard CSV reader splits it.
-
-    A doubled quote inside a quoted cell is one quote; text after a closing
-    quote stays in the cell; quotes inside an unquoted cell are literal. Runs
-    as a fold over the line's characters.
-    """
-    chars = F.split(line, "")
-    init = F.struct(
-        F.array().cast("array<string>").alias("cells"), F.lit("").alias("cur"), F.lit(_START).alias("st")
-    )
-
-    def step(acc, c):
-        cells, cur, st = acc["cells"], acc["cur"], acc["st"]
-        close = F.struct(F.concat(cells, F.array(cur)).alias("cells"), F.lit("").alias("cur"), F.lit(_START).alias("st"))
-
-        def keep(text, state):
-            return F.struct(cells.alias("cells"), text.alias("cur"), F.lit(state).alias("st"))
-
-        quote, comma = c == F.lit('"'), c == F.lit(",")
-        return (
-            F.when((st == _START) & quote, keep(cur, _QUOTED))
-            .when((st == _START) & comma, close)
-            .when(st == _START, keep(F.concat(cur, c), _PLAIN))
-            .when((st == _PLAIN) & comma, close)
-            .when(st == _PLAIN, keep(F.concat(cur, c), _PLAIN))
-            .when((st == _QUOTED) & quote, keep(cur, _QUOTE_SEEN))
-            .when(st == _QUOTED, keep(F.concat(cur, c), _QUOTED))
-            .when(quote, keep(F.concat(cur, c), _QUOTED))
-            .when(comma, close)
-            .otherwise(keep(F.concat(cur, c), _PLAIN))
-        )
-
-    return F.aggregate(chars, init, step, lambda acc: F.concat(acc["cells"], F.array(acc["cur"])))
-
-
 def unwrap_line(cell: Column) -> Column:
     """Split one wrapped export line into cells: outer quotes off, doubled quotes halved, then CSV-split."""
     body = F.substring(cell, 2, 1 << 30)
     body = F.regexp_replace(body, '"$', "")
     body = F.regexp_replace(body, '""', '"')
-    return split_csv_line(body)
+    return split_cells(body)
 
 
 def is_wrapped(cells: Column) -> Column:
@@ -344,8 +304,9 @@ def file_context(files: DataFrame, rows: DataFrame) -> DataFrame:
 def data_rows(context: DataFrame, rows: DataFrame) -> DataFrame:
     """Repaired rows below each file's header row, with the per-file context attached.
 
-    The context has one row per file, so adaptive execution can broadcast it and leave the
-    rows where they are.
+    Rows with a ``repaired`` column have been through the repair and are taken as they are. The
+    context has one row per file, so adaptive execution can broadcast it and leave the rows
+    where they are.
     """
-    repaired = repair_wrapped_lines(rows).drop("repaired")
-    return repaired.join(context, "file_id").filter(F.col("row_no") > F.col("header_row"))
+    repaired = rows if "repaired" in rows.columns else repair_wrapped_lines(rows)
+    return repaired.drop("repaired").join(context, "file_id").filter(F.col("row_no") > F.col("header_row"))

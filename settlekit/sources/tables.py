@@ -14,6 +14,7 @@ TABLE_NAMES = (
     "return_scans",
     "feed_files",
     "feed_rows",
+    "raw_exports",
 )
 
 
