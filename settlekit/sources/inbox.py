@@ -2,8 +2,8 @@
 
 Inbox files arrive as a file table (one row per file) and a row table (one
 row per line, cells as text). Per-file decisions (feed, header row, column
-positions, account) are computed on the small per-file side and broadcast
-back to the rows after a size check, so one very large file never becomes a
+positions, account) are computed on the small per-file side and joined back to
+the rows by a join that adaptive execution picks, so one very large file is no
 skewed shuffle key.
 """
 
