@@ -42,9 +42,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage of ten words or more, or a whole shorter item."""
-    found = phrase_index.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark passage of ten words or more, or a whole shorter item.
+
+    Rows without doc_id are told apart by their text.
+    """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
+    keyed = docs.withColumn("__key", key)
+    found = phrase_index.find_contamination(keyed, read_table(spark, sf_dir, "benchmark"), id_col="__key")
+    bad = found.where("contaminated").select(F.col("doc_id").alias("__key"))
+    return keyed.join(bad, "__key", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
