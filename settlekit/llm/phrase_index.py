@@ -42,9 +42,12 @@ class Phrases:
     items: list
 
 
-def cut_phrases(items: list[tuple[str, str]], size: int = WINDOW) -> Phrases:
-    """Every run of ``size`` words of each (item id, text); a shorter text is one phrase, an empty one none."""
-    vocabulary, rows, owners = {}, {}, []
+def cut_phrases(items: list[tuple[str, str]], size: int = WINDOW, vocabulary: dict | None = None) -> Phrases:
+    """Every run of ``size`` words of each (item id, text); a shorter text is one phrase, an empty one none.
+
+    New words are added to ``vocabulary``, if given.
+    """
+    vocabulary, rows = {} if vocabulary is None else vocabulary, {}
     for item, text in items:
         ids = [vocabulary.setdefault(w, len(vocabulary)) for w in words_of(text)]
         for at in range(max(1, len(ids) - size + 1) if ids else 0):
@@ -184,15 +187,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     A phrase is ten consecutive words of an item, or all words of a shorter item. n_hit counts
     the document's words inside any occurrence, item_ids holds the items concerned in text
     order. Null texts have no words; items without id or words match nothing; items that share
-    an id count as one. The benchmark is searched in blocks of bounded size, each against all documents.
+    an id count as one. The documents are indexed once, for every word of the benchmark, whose
+    phrases are then searched in blocks of bounded size, each against all documents.
     """
     gap = WINDOW + slack + 1
-    found, shards = None, None
+    vocabulary: dict = {}
+    for block in _blocks(benchmark, item_col, item_text_col):
+        for _, text in block:
+            for word in words_of(text):
+                vocabulary.setdefault(word, len(vocabulary))
+    shards = build_index(docs, vocabulary, id_col, text_col, gap)
+    found = None
     for block in _blocks(benchmark, item_col, item_text_col):
-        phrases = cut_phrases(block)
-        index = build_index(docs, phrases.vocabulary, id_col, text_col, gap)
-        ranges = find_phrases(index, phrases, gap, slack)
-        found, shards = (ranges if found is None else found.union(ranges)), (shards if shards is not None else index)
+        ranges = find_phrases(shards, cut_phrases(block, vocabulary=vocabulary), gap, slack)
+        found = ranges if found is None else found.union(ranges)
     per_doc = found.groupBy("shard", "doc_no").agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

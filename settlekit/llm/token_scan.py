@@ -31,16 +31,17 @@ def scan_token_files(spark: SparkSession, path: str, separator: int, id_bytes: i
     files = files.select("path", whole.alias("tokens"), "content")
     blocks = files.select("path", "tokens", "content", F.explode(F.sequence(F.lit(0), F.floor((F.col("tokens") - 1) / block_tokens).cast("int"))).alias("block"))
 
-    @F.arrow_udf("array<int>")
-    def separators(parts: pa.Array) -> pa.Array:
-        found = [np.flatnonzero(np.frombuffer(p.as_buffer(), f"<u{id_bytes}") == separator) for p in parts]
-        return pa.array(found, pa.list_(pa.int32()))
-
+    def separators(batches):
+        for batch in batches:
+            parts, begins = batch.column("part"), batch.column("block").to_numpy().astype(np.int64) * block_tokens
+            found = [np.flatnonzero(np.frombuffer(p.as_buffer(), f"<u{id_bytes}") == separator) + at for p, at in zip(parts, begins)]
+            columns = [batch.column(c) for c in ("path", "tokens", "block")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.int64()))], ["path", "tokens", "block", "ends"])
+
+    # Only a block's own bytes go to Python; as a column function, each block would carry its whole file.
     size = block_tokens * id_bytes
-    part = F.substring("content", F.col("block") * size + 1, F.lit(size))
-    begin = F.col("block").cast("long") * block_tokens
-    found = blocks.select("path", "tokens", "block", separators(part).alias("at"))
-    ends = found.select("path", "tokens", "block", F.transform("at", lambda x: x + begin).alias("ends"))
+    part = F.substring("content", F.col("block") * size + 1, F.lit(size)).alias("part")
+    ends = blocks.select("path", "tokens", "block", part).mapInArrow(separators, "path string, tokens long, block int, ends array<long>")
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = ends.select(
         "path",

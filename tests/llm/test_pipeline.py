@@ -17,3 +17,14 @@ def test_every_stage_keeps_the_columns_and_most_documents(spark, small_dir):
     kept = out.join(docs, "doc_id").selectExpr("count(*) AS n", "sum(int(n_bytes = octet_length(text))) AS whole").first()
     assert kept["n"] == kept["whole"] == out.select("doc_id").distinct().count()
     assert kept["n"] > 0.5 * docs.count()
+
+
+def test_contaminated_rows_without_id_are_dropped(spark, tmp_path):
+    """Texts are made up for the test."""
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("a", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, passage), (2, "clean"), (None, "x " + passage), (None, "clean too"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.columns == ["doc_id", "text"]
+    assert {tuple(r) for r in kept.collect()} == {(2, "clean"), (None, "clean too"), (3, None)}

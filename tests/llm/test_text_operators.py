@@ -100,7 +100,9 @@ def test_near_duplicates_with_odd_rows(odd_docs):
     assert simhash.near_duplicates(docs.limit(0), 3, 3).collect() == []
 
 
-def test_phrases_equal_brute_force(spark, odd_docs):
+@pytest.mark.parametrize("block_words", [phrase_index.BLOCK_WORDS, 3])
+def test_phrases_equal_brute_force(spark, odd_docs, monkeypatch, block_words):
+    monkeypatch.setattr(phrase_index, "BLOCK_WORDS", block_words)
     docs, rows = odd_docs
     items = [(1, ODD_TEXTS[11]), (2, "repeated ROW"), (3, None), (4, "!!"), (None, "word"), (2, "word word word"), (5, "not there at all")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
