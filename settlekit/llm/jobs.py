@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.llm import byte_bpe, html_text, language_codes, passage_quality, phrase_index, quality_rules, simhash
+from settlekit.llm import byte_bpe, html_text, language_codes, passage_quality, phrase_index, quality_rules, simhash, url_filters, vector_codes
 from settlekit.sources.tables import read_table
 
+# Parts of the web that the crawl takes or leaves as a whole, whatever the URL patterns say.
+CRAWL_RULES = (
+    url_filters.DomainRule("allow", "com"),
+    url_filters.DomainRule("block", "example.com", "/en/"),
+    url_filters.DomainRule("allow", "www.example.com", "/en/"),
+    url_filters.DomainRule("block", "net", "/es/"),
+    url_filters.DomainRule("block", "net", "/fr/"),
+)
+
 
 def rank_file(tokenizer_dir: str | None = None) -> str:
     """The byte-level rank file in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
@@ -66,3 +76,16 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page."""
     return html_text.extract_text(read_table(spark, tables_dir, "pages"), html_text.train_extractor(spark))
+
+
+def url_verdicts_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the crawl takes or leaves every page, by domain rules and URL patterns."""
+    return url_filters.judge_urls(read_table(spark, tables_dir, "pages"), CRAWL_RULES)
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code and error of every embedding, with a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    numbers = "" if books is None else ",".join(map(str, books.ravel().tolist()))
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest())
+    return coded.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
