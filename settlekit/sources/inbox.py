@@ -189,16 +189,26 @@ def clean_headers(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _row0_headers(rows: DataFrame) -> DataFrame:
-    return _first_row(rows).select(
-        "file_id",
-        F.transform("cells", lambda c: F.lower(clean_header_loose(c))).alias("h"),
-    )
+def _feed_headers(files: DataFrame, rows: DataFrame, located: DataFrame) -> DataFrame:
+    """The headers a file is classified by: its first line, or the located one in transaction exports.
+
+    Those begin with a preamble of varying length; one without a recognisable header is judged by its first line.
+    """
+    low = F.lower(F.col("file_name"))
+    at = F.when(low.contains("amazon") | low.contains("المعاملات"), F.coalesce("header_row", F.lit(0))).otherwise(0)
+    line = files.join(located, "file_id", "left").select("file_id", at.alias("row_no"))
+    cells = rows.join(line, ["file_id", "row_no"]).groupBy("file_id").agg(F.first("cells").alias("cells"))
+    return cells.select("file_id", F.transform("cells", lambda c: F.lower(clean_header_loose(c))).alias("h"))
+
 
+def classify_order_files(files: DataFrame, rows: DataFrame, located: DataFrame | None = None) -> DataFrame:
+    """Order or cost feed of each file from its headers and name; first matching rule wins.
 
-def classify_order_files(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Order or cost feed of each file from its row-0 headers and name; first matching rule wins."""
-    j = files.select("file_id", F.lower(F.col("file_name")).alias("low")).join(_row0_headers(rows), "file_id", "left")
+    ``located`` gives the header rows where they are known already.
+    """
+    head = rows.filter(F.col("row_no") < HEADER_SCAN_ROWS)
+    headers = _feed_headers(files, head, located if located is not None else _header_rows(files, head))
+    j = files.select("file_id", F.lower(F.col("file_name")).alias("low")).join(headers, "file_id", "left")
     h = F.coalesce(F.col("h"), F.array().cast("array<string>"))
     low = F.col("low")
 
@@ -294,7 +304,7 @@ def file_context(files: DataFrame, rows: DataFrame) -> DataFrame:
     return (
         files.select("file_id", "file_name")
         .join(tag_account(files), "file_id", "left")
-        .join(classify_order_files(files, head), "file_id", "left")
+        .join(classify_order_files(files, head, hdr), "file_id", "left")
         .join(classify_settlement_files(files, head), "file_id", "left")
         .join(hdr, "file_id", "left")
         .join(header_list, "file_id", "left")
