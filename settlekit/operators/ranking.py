@@ -30,9 +30,9 @@ def _ranked(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
     return stored.withColumn("_part", part).join(offsets, "_part").withColumn(name, place).drop("_mid", "_part", "_off")
 
 
-def global_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
-    """Add ``name``: the row's 1-based rank in ``order`` (which must be a total order)."""
-    return _ranked(df, order, name).withColumn(name, F.col(name).cast("int"))
+def global_position(df: DataFrame, order: list[Column | str], name: str = "position", kind: str = "int") -> DataFrame:
+    """Add ``name``: the row's 1-based rank in ``order`` (which must be a total order), as an int unless ``kind`` says else."""
+    return _ranked(df, order, name).withColumn(name, F.col(name).cast(kind))
 
 
 def group_position(df: DataFrame, groups: list[str], order: list[Column | str], name: str = "position") -> DataFrame:

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.functions.amounts import amazon_order_id, clean_amounts as _clean_amounts
 from settlekit.functions.amounts import noon_collection_id, noon_order_id, numeric_order_id
 from settlekit.functions.dates import add_calendar
 from settlekit.functions.dates import clean_dates as _clean_dates
+from settlekit.operators.arrivals import next_number, number_rows
 from settlekit.operators.dedup import dedup_collections, dedup_orders
 from settlekit.plans.base import persisted
 from settlekit.schemas import COLLECTION_SCHEMA, MONEY, ORDER_SCHEMA
@@ -189,11 +190,15 @@ class Inbox(NamedTuple):
     rejects: DataFrame
 
 
-def _file_order(files: DataFrame, priced_last: DataFrame) -> DataFrame:
-    """Arrival rank of each file: by name, files that carry no prices last (one row per file)."""
-    ranked = files.select("file_id", "file_name").join(priced_last, "file_id", "left")
-    w = Window.orderBy(F.coalesce(F.col("priceless"), F.lit(False)), "file_name", "file_id")
-    return ranked.select("file_id", "file_name", F.row_number().over(w).cast("long").alias("file_rank"))
+def _file_order(files: DataFrame, priced_last: DataFrame, book: str, batch: Column) -> DataFrame:
+    """Lasting number of each file: by name, files that carry no prices last (one row per file).
+
+    ``book`` keeps the numbers, so no file of another batch or week ever gets the same.
+    """
+    listed = files.select("file_id", "file_name").join(priced_last, "file_id", "left").withColumn("batch", batch.cast("string"))
+    order = [F.coalesce(F.col("priceless"), F.lit(False)), "file_name", "file_id"]
+    numbers = number_rows(listed, ["file_id"], order, book).select("file_id", F.col("seq").alias("file_rank"))
+    return persisted(files.select("file_id", "file_name").join(numbers, "file_id"))
 
 
 def _seq(rank: Column, row_no: Column) -> Column:
@@ -209,12 +214,16 @@ def _lines_by_feed(rows: DataFrame, context: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(lines.schema).parquet(path)
 
 
-def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Column, as_of) -> Inbox:
+def ingest_inbox_frames(
+    files: DataFrame, rows: DataFrame, snapshot_id: int | Column, as_of, book: str | None = None, batch: Column | None = None
+) -> Inbox:
     """Every inbox file as canonical order rows, collection rows, cost changes and rejected files.
 
     Lock files and files of other kinds are rejected and none of their rows is loaded.
     ``seq`` orders rows by file name, then line, with files that carry no
-    prices (statements classed as orders) last, so first-wins keeps priced rows.
+    prices (statements classed as orders) last, so first-wins keeps priced rows. Loads that share
+    the number book ``book`` never share a ``seq``, later ones have greater ones, and loading a
+    ``batch`` (by default the snapshot) again gives its files the same numbers.
     """
     at = F.lit(as_of).cast("timestamp")
     listed, files = files, persisted(I.usable_files(files))
@@ -254,8 +263,8 @@ def ingest_inbox_frames(files: DataFrame, rows: DataFrame, snapshot_id: int | Co
     orders = persisted(orders)
     colls = persisted(colls)
     priceless = orders.groupBy("file_id").agg((F.max("price") == 0).alias("priceless"))
-    ranks = _file_order(files, priceless)
     sid = snapshot_id if isinstance(snapshot_id, Column) else F.lit(snapshot_id)
+    ranks = _file_order(files, priceless, book or scratch_path(files.sparkSession, "file-numbers"), sid if batch is None else batch)
 
     def canonical(df: DataFrame, schema) -> DataFrame:
         j = df.join(ranks, "file_id")
@@ -367,3 +376,17 @@ def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.validate_files(*_inbox(spark, tables_dir))
+
+
+def number_arrivals(spark: SparkSession, tables_dir: str, book: str | None = None) -> DataFrame:
+    """Lasting arrival number of every inbox line, continuing those of the stored orders and payouts.
+
+    Each day's files are one batch. ``book`` is the folder that keeps the numbers between loads;
+    without one, the numbers are those of a first load.
+    """
+    files, rows = _inbox(spark, tables_dir)
+    start = next_number(read_table(spark, tables_dir, "shop_orders"), read_table(spark, tables_dir, "payouts"))
+    listed = I.usable_files(files).select("file_id", "file_name", F.col("modified_at").cast("date").cast("string").alias("batch"))
+    lines = rows.select("file_id", "row_no").distinct().join(listed, "file_id")
+    numbered = number_rows(lines, ["file_id", "row_no"], ["file_name", "file_id", "row_no"], book or scratch_path(spark, "arrivals"), start)
+    return numbered.select("file_id", "row_no", F.col("batch").cast("date").alias("arrival_date"), "seq")

@@ -31,7 +31,7 @@ def weekly_settlement_run(spark: SparkSession, tables_dir: str, out_dir: str | N
     as_of = inbox_as_of(files)
     snapshots = persisted(S.open_snapshot(runs, as_of))
     new_id = snapshots.select(F.max("snapshot_id")).scalar()
-    box = ingest_inbox_frames(files, rows, new_id, as_of)
+    box = ingest_inbox_frames(files, rows, new_id, as_of, f"{base}/file-numbers")
     orders = persisted(dedup_orders(box.orders))
     collections = persisted(dedup_collections(box.collections))
     costs = read_table(spark, tables_dir, "cost_entries").unionByName(box.costs)

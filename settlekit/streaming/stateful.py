@@ -258,7 +258,7 @@ def start_inbox_ingest(
     def load(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("file_id")
         lines = rows.join(ids, "file_id", "left_semi")
-        box = ingest_inbox_frames(batch, lines, snapshot_id, as_of)
+        box = ingest_inbox_frames(batch, lines, snapshot_id, as_of, f"{out_dir}/file-numbers", F.lit(batch_id))
         for name, df in box._asdict().items():
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
 
