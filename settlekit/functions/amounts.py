@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from settlekit.functions.text import is_missing_marker, strip_ws
+from settlekit.functions.text import bind, is_missing_marker, strip_ws
 from settlekit.schemas import MONEY
 
 # Arabic-Indic and extended Arabic-Indic digits, read as ASCII digits.
@@ -26,26 +26,29 @@ def clean_amounts(col: Column | str) -> Column:
     return F.coalesce(value.try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
-def _whole_part(number: Column) -> Column:
-    """The integer part of number text, cut from its digits, so that it is exact at any length."""
-    part = lambda i: F.regexp_extract(number, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)$", i)
+def _written_out(number: Column) -> Column:
+    """The integer part of a number in exponent form, cut from its digits; null if too large for a double."""
+    part = lambda i: F.regexp_extract(number, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE](.*)$", i)
     digits = F.concat(part(2), part(3))
-    point = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
-    whole = F.regexp_replace(F.rpad(digits, F.greatest(point, F.lit(0)), F.lit("0")), "^0+", "")
-    return F.when(digits.rlike("^0*$") | (whole == ""), "0").otherwise(F.concat(F.when(part(1) == "-", "-").otherwise(""), whole))
+    point = F.greatest(F.length(part(2)) + part(4).try_cast("int"), F.lit(0))
+    finite = F.abs(number.try_cast("double")) < float("inf")
+    return F.when(digits.rlike("^0*$"), "0").when(finite, F.concat(part(1), F.rpad(digits, point, F.lit("0"))))
 
 
 def numeric_order_id(col: Column | str) -> Column:
     """Numeric-style id: a number keeps its integer part (truncated, no leading zeros); other text is kept.
 
-    Numbers in exponent form are written out (1.5e3 gives 1500). Those too large for a double
-    count as text, as ids like 60e2537864867 are names rather than numbers.
+    The integer part is cut from the digits themselves, so ids of any length stay exact. Numbers
+    in exponent form are written out (1.5e3 gives 1500). Those too large for a double count as
+    text, as ids like 60e2537864867 are names rather than numbers.
     """
     c = F.col(col) if isinstance(col, str) else col
     t = strip_ws(c)
     num = _ascii_digits(t)
-    finite = num.rlike(NUMBER) & (F.abs(num.try_cast("double")) < float("inf"))
-    return F.when(~is_missing_marker(t), F.when(finite, _whole_part(num)).otherwise(t))
+    scaled = bind(num, _written_out)
+    number = F.when(num.rlike("[eE]"), scaled).otherwise(num)
+    whole = F.regexp_replace(F.regexp_replace(number, r"^\+?(-?)0*([0-9]*)(\.[0-9]*)?$", "$1$2"), "^-?$", "0")
+    return F.when(~is_missing_marker(t), F.coalesce(F.when(num.rlike(NUMBER), whole), t))
 
 
 def _noon_keep(text: Column) -> Column:

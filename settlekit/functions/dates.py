@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlekit.functions.text import strip_ws
+from settlekit.functions.text import bind, strip_ws
 
 # Formats tried in order for order exports (the first that reads the whole text wins).
 ORDER_FORMATS = (
@@ -39,15 +39,16 @@ def clean_dates(col: Column | str, profile: str = "orders") -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     if profile == "library":
-        text = strip_ws(c)
-        return F.when(text != "", F.coalesce(*[_try(text, f) for f in LIBRARY_FORMATS]))
+        return bind(strip_ws(c), lambda text: F.when(text != "", F.coalesce(*[_try(text, f) for f in LIBRARY_FORMATS])))
     text = strip_ws(F.regexp_replace(c, '["=]', ""))
     if profile == "collections":
         text = strip_ws(F.regexp_replace(text, " UTC", ""))
+    return bind(text, lambda t: _first_date(t, COLLECTION_EXTRA_FORMATS if profile == "collections" else ()))
+
+
+def _first_date(text: Column, last: tuple[str, ...]) -> Column:
     iso = F.when(text.rlike(ISO_8601), F.to_date(F.try_to_timestamp(F.regexp_extract(text, ISO_8601, 1), F.lit("yyyy-MM-dd"))))
-    tries = [_try(text, f) for f in ORDER_FORMATS] + [iso] + [_try(text, f) for f in LATER_FORMATS]
-    if profile == "collections":
-        tries += [_try(text, f) for f in COLLECTION_EXTRA_FORMATS]
+    tries = [_try(text, f) for f in ORDER_FORMATS] + [iso] + [_try(text, f) for f in (*LATER_FORMATS, *last)]
     return F.when(text != "", F.coalesce(*tries))
 
 

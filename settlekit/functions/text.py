@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -11,6 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` refers to it.
+
+    Spark would otherwise repeat its expression at every reference, and functions built on
+    others outgrow what can be compiled.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def strip_ws(col: Column | str) -> Column:
     """Trim leading and trailing whitespace, tabs included (``trim`` only removes spaces)."""
     c = F.col(col) if isinstance(col, str) else col

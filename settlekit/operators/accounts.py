@@ -6,10 +6,14 @@ picks the join by their measured size.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions.text import strip_ws
+from settlekit.operators.groups import linked_groups
 from settlekit.schemas import MONEY, ORDER_KEY, RATE
 
 # Platforms every installation starts with.
@@ -151,3 +155,61 @@ def apply_account_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
         "platform_name", "account_name", "country", F.lit("rejected").alias("action"), "reason"
     )
     return kept.unionByName(added).unionByName(rejected)
+
+
+ACCOUNT_SETTINGS = ("fixed_shipping_cost", "cost_includes_tax", "payment_commission_rate", "tax_rate", "client_shipping_cost")
+
+
+def _replay(group: pd.DataFrame) -> pd.DataFrame:
+    """Outcome per account after its group's edits, in order: the edit that holds, and why the last one was refused."""
+    holders, names, applied, reasons = defaultdict(set), {}, {}, {}
+    for account, seq, name in zip(group["account_id"], group["change_seq"], group["key"]):
+        if seq < 0:
+            names[account] = name
+            holders[name].add(account)
+            continue
+        reasons[account] = "missing field" if not name else "duplicate" if holders[name] - {account} else None
+        if reasons[account] is None:
+            holders[names[account]].discard(account)
+            holders[name].add(account)
+            names[account], applied[account] = name, seq
+    ids = list(reasons)
+    return pd.DataFrame({"account_id": ids, "applied": [applied.get(i, -1) for i in ids], "reason": pd.Series([reasons[i] for i in ids], dtype=object)})
+
+
+def update_accounts(accounts: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply edits of existing accounts in the order of ``change_seq`` (from 0, no number twice).
+
+    ``edits`` has change_seq, account_id and all account fields. Names and country are trimmed, a
+    blank country becomes SA, and missing settings 0 or false. An edit replaces all fields of its
+    account, unless platform or name is blank ('missing field') or another account has both at
+    that moment ('duplicate'). Edits of unknown accounts are ignored.
+
+    Edits can only meet where they share a platform and name, old or new. Accounts linked that way
+    form a group, and only groups are replayed one edit after the other.
+
+    Returns every account with ``action`` (updated, rejected, or kept where it had no edit) and
+    ``reason``, both those of the account's last edit.
+    """
+    zero = {c: F.coalesce(c, F.lit(False) if c == "cost_includes_tax" else F.lit(0)).cast(accounts.schema[c].dataType).alias(c) for c in ACCOUNT_SETTINGS}
+    text = {c: F.coalesce(strip_ws(c), F.lit("")).alias(c) for c in ("platform_name", "account_name", "country")}
+    clean = (
+        edits.select("change_seq", "account_id", *text.values(), *zero.values())
+        .join(accounts.select("account_id"), "account_id", "left_semi")
+        .withColumn("country", F.when(F.col("country") == "", "SA").otherwise(F.col("country")))
+    )
+    missing = (F.col("platform_name") == "") | (F.col("account_name") == "")
+    name = F.to_json(F.array("platform_name", "account_name"))
+    steps = accounts.select("account_id", F.lit(-1).cast("bigint").alias("change_seq"), name.alias("key")).unionByName(
+        clean.select("account_id", F.col("change_seq").cast("bigint"), F.when(missing, "").otherwise(name).alias("key"))
+    )
+    groups = linked_groups(steps.where("key <> ''"), "account_id", "key")
+    ordered = lambda group: _replay(group.sort_values("change_seq", kind="stable"))
+    outcome = steps.join(groups, "account_id").groupBy("group").applyInPandas(ordered, "account_id bigint, applied bigint, reason string")
+
+    fields = ["platform_name", "account_name", "country", *ACCOUNT_SETTINGS]
+    values = clean.select("account_id", F.col("change_seq").alias("applied"), F.struct(*fields).alias("new"))
+    judged = accounts.join(outcome, "account_id", "left").join(values, ["account_id", "applied"], "left")
+    held = [F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in fields]
+    action = F.when(F.col("applied").isNull(), "kept").when(F.col("reason").isNull(), "updated").otherwise("rejected")
+    return judged.select("account_id", *held, action.alias("action"), "reason")

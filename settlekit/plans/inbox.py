@@ -6,6 +6,7 @@ the folder given, so the work grows with the inbox.
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -236,29 +237,33 @@ def ingest_inbox_frames(
     def payouts_in(feed: str) -> DataFrame:
         return lines.filter(F.col("settlement_feed") == feed).drop("order_feed", "settlement_feed")
 
-    order_parts = [
-        N.noon_orders(files, orders_in("Noon"), ctx),
-        N.trendyol_orders(files, orders_in("Trendyol"), ctx),
-        N.amazon_orders(files, orders_in("Amazon"), ctx),
-        N.salla_orders(files, orders_in("Ilasouq Orders"), ctx),
-        N.website_orders(files, orders_in("Website"), ctx),
-    ]
-    coll_parts = [
-        N.tabby_collections(files, payouts_in("Tabby"), ctx),
-        N.smsa_collections(files, payouts_in("SMSA"), ctx),
-        N.salla_collections(files, payouts_in("Ilasouq"), as_of, ctx),
-        N.noon_collections(files, payouts_in("Noon"), ctx),
-        N.trendyol_collections(files, payouts_in("Trendyol"), ctx),
-        N.amazon_collections(files, payouts_in("Amazon"), ctx),
-        N.tamara_collections(files, payouts_in("Tamara"), ctx),
-        N.website_collections(files, payouts_in("Website"), as_of, ctx),
-    ]
-    orders = order_parts[0]
-    for p in order_parts[1:]:
-        orders = orders.unionByName(p, allowMissingColumns=True)
-    colls = coll_parts[0]
-    for p in coll_parts[1:]:
-        colls = colls.unionByName(p, allowMissingColumns=True)
+    order_loaders = {
+        "Noon": N.noon_orders,
+        "Trendyol": N.trendyol_orders,
+        "Amazon": N.amazon_orders,
+        "Ilasouq Orders": N.salla_orders,
+        "Website": N.website_orders,
+    }
+    payout_loaders = {
+        "Tabby": N.tabby_collections,
+        "SMSA": N.smsa_collections,
+        "Ilasouq": partial(N.salla_collections, as_of=as_of),
+        "Noon": N.noon_collections,
+        "Trendyol": N.trendyol_collections,
+        "Amazon": N.amazon_collections,
+        "Tamara": N.tamara_collections,
+        "Website": partial(N.website_collections, as_of=as_of),
+    }
+    # Only feeds that the inbox holds are planned; the first stands in for their columns where it holds none.
+    present = ctx.agg(F.collect_set("order_feed"), F.collect_set("settlement_feed")).first()
+
+    def load(loaders: dict, found: list[str], lines_in) -> DataFrame:
+        feeds = [feed for feed in loaders if feed in found] or list(loaders)[:1]
+        parts = [loaders[feed](files, lines_in(feed), context=ctx) for feed in feeds]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    orders = load(order_loaders, present[0], orders_in)
+    colls = load(payout_loaders, present[1], payouts_in)
     # Each normaliser runs once: the unions feed the file ranks and the canonical rows.
     orders = persisted(orders)
     colls = persisted(colls)
@@ -328,7 +333,6 @@ def ingest_inbox(spark: SparkSession, tables_dir: str, snapshot_id: int | None =
     runs = read_table(spark, tables_dir, "run_snapshots")
     sid = F.lit(snapshot_id) if snapshot_id is not None else runs.select(F.coalesce(F.max("snapshot_id") + 1, F.lit(1))).scalar()
     box = ingest_inbox_frames(files, rows, sid, inbox_as_of(files))
-    box = box._replace(orders=persisted(box.orders), collections=persisted(box.collections))
     kept_o = dedup_orders(box.orders).select("seq", F.lit(True).alias("k"))
     kept_c = dedup_collections(box.collections).select("seq", F.lit(True).alias("k"))
 

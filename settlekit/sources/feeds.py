@@ -25,7 +25,7 @@ from settlekit.functions.amounts import (
 )
 from settlekit.functions.dates import clean_dates
 from settlekit.functions.items import INTEGER_TEXT, json_items, json_summary
-from settlekit.functions.text import assign_auto_sku, is_missing_marker, strip_ws
+from settlekit.functions.text import assign_auto_sku, bind, is_missing_marker, strip_ws
 from settlekit.schemas import MONEY
 from settlekit.sources.inbox import data_rows, file_context
 
@@ -211,16 +211,19 @@ TITLE_STOP_WORDS = ("shipping", "شحن", "توصيل", "عمولة", "fee", "co
 
 def clean_item_title(col: Column) -> Column:
     """Amazon line title with its 'order item - ' / 'order - ' and Arabic prefixes removed."""
-    t = strip_ws(col)
-    low = F.lower(t)
-    t = strip_ws(
-        F.when(low.startswith("order item - "), F.substring(t, 14, 1 << 30))
-        .when(low.startswith("order - "), F.substring(t, 9, 1 << 30))
-        .otherwise(t)
-    )
-    t = strip_ws(F.when(t.startswith("الطلب - "), F.substring(t, 9, 1 << 30)).otherwise(t))
-    t = strip_ws(F.when(t.startswith("عنصر الطلب - "), F.substring(t, 14, 1 << 30)).otherwise(t))
-    return t
+
+    def without(text: Column, *prefixes: str) -> Column:
+        """The trimmed text after the first prefix (in lower case) that it has."""
+
+        def cut(t: Column) -> Column:
+            out = t
+            for prefix in reversed(prefixes):
+                out = F.when(F.lower(t).startswith(prefix), F.substring(t, len(prefix) + 1, 1 << 30)).otherwise(out)
+            return strip_ws(out)
+
+        return bind(text, cut)
+
+    return without(without(without(strip_ws(col), "order item - ", "order - "), "الطلب - "), "عنصر الطلب - ")
 
 
 def keep_item_title(title: Column) -> Column:
@@ -293,7 +296,7 @@ def amazon_orders(files: DataFrame, rows: DataFrame, context: DataFrame | None =
         "order_id",
         F.lit("Amazon").alias("platform"),
         _account("Amazon Account").alias("account_name"),
-        clean_dates(F.col("date_text"), "orders").alias("order_date"),
+        clean_dates(F.col("date_text"), "collections").alias("order_date"),
         F.col("price").cast(MONEY).alias("price"),
         shipping.cast(MONEY).alias("shipping"),
         F.col("commission").cast(MONEY).alias("commission"),
@@ -604,7 +607,7 @@ def salla_orders(files: DataFrame, rows: DataFrame, context: DataFrame | None =
         shipping.cast(MONEY).alias("shipping"),
         (clean_amounts(cell("cod")) + F.abs(clean_amounts(cell("gateway")))).cast(MONEY).alias("commission"),
         clean_amounts(cell("tax")).alias("tax"),
-        F.when(F.coalesce(summary, F.lit("")) != "", summary).otherwise(names).alias("items_summary"),
+        bind(summary, lambda s: F.when(F.coalesce(s, F.lit("")) != "", s).otherwise(names)).alias("items_summary"),
         clean_amounts(cell("cod")).alias("cod_fee"),
         F.when(payment != "", payment).otherwise(F.lit("Unknown")).alias("payment_method"),
         strip_ws(cell("status")).alias("salla_status"),
