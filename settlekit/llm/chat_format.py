@@ -36,13 +36,15 @@ OPENING = ("system", "user")
 OTHER = ("[ROLE]", "[TEXT]", "[/ROLE]")
 
 _ESCAPE = "\x1b"
-_CODES = "0123456789abcdefghijklmnopqrstuvwxyz"
 
 
 def _escapes(template: dict[str, Role]) -> list[tuple[str, str]]:
-    """Control strings and what stands for them: the escape character and a code, which no control string contains."""
+    """Control strings and what stands for them: the escape character and a code, one private-use character each.
+
+    No control string may contain the escape character or such a code; there are 6,400 codes.
+    """
     controls = [_ESCAPE, *OTHER, *(m for role in template.values() for m in (role.start, role.end))]
-    return [(control, _ESCAPE + code) for control, code in zip(controls, _CODES, strict=False)]
+    return [(control, _ESCAPE + chr(0xE000 + i)) for i, control in enumerate(controls)]
 
 
 def escape(text: Column, template: dict[str, Role] = TEMPLATE) -> Column:

@@ -27,8 +27,8 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
 
 
 def _held_out(parts: int, part: int) -> Column:
-    """True for the documents kept out of training: one in ``parts``, by a checksum of the id."""
-    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+    """True for the documents kept out of training: one in ``parts``, by a checksum of the id; false without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
 def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

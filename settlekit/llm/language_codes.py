@@ -93,13 +93,13 @@ def _fit_bits(x: np.ndarray, y: np.ndarray, steps: int = 150, rate: float = 20.0
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id", per_language: int = 500) -> LanguageModel:
-    """Learn from about ``per_language`` texts of each language, chosen by a hash of their key.
+    """Learn from about ``per_language`` texts of each language, chosen by a hash of key and text.
 
-    Rows without text or language are ignored. The sample bounds what reaches the driver:
-    one profile of 16 KB per chosen text. With no labelled row at all the model only knows
+    Rows without text or language are ignored, and repeated rows count once. The sample bounds
+    what reaches the driver: one profile of 16 KB per chosen text. With no labelled row at all the model only knows
     the undetermined language.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(F.col(key_col)).alias("h"))
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(F.col(key_col), F.col(text_col)).alias("h"))
     rows = rows.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
@@ -111,7 +111,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     def profile(texts: pa.Array) -> pa.Array:
         return pa.array([trigram_profile(t).tobytes() for t in texts.to_pylist()], pa.binary())
 
-    sample = sorted((r["lang"], r["h"], bytes(r["x"])) for r in chosen.select("lang", "h", profile("text").alias("x")).collect())
+    profiles = chosen.groupBy("lang", "h").agg(F.first("text").alias("text")).select("lang", "h", profile("text").alias("x"))
+    sample = sorted((r["lang"], r["h"], bytes(r["x"])) for r in profiles.collect())
     languages = sorted({lang for lang, _, _ in sample})
     x = np.frombuffer(b"".join(v for _, _, v in sample), np.float32).reshape(-1, BUCKETS)
     label = np.array([languages.index(lang) for lang, _, _ in sample])

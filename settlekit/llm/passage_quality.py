@@ -154,7 +154,9 @@ def train_passage_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
         return pa.array([encode_passages(t).tobytes() for t in texts.to_pylist()], pa.binary())
 
     rows = docs.select(F.col(id_col).alias("k"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "k")
-    sample = sorted((r["k"], r["y"], bytes(r["x"])) for r in rows.select("k", "y", passages("text").alias("x")).collect())
+    # Of rows that share a key, one is taken, so the sample stays bounded.
+    encoded = rows.select("k", "y", passages("text").alias("x")).groupBy("k", "y").agg(F.min("x").alias("x"))
+    sample = sorted((r["k"], r["y"], bytes(r["x"])) for r in encoded.collect())
     if not sample:
         flat = np.zeros((N_FEATURES, 1))
         return PassageModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), flat, np.zeros((1, 1)), np.zeros((1, 1)), np.zeros(1), np.zeros(1), np.zeros(1))

@@ -21,6 +21,7 @@ from settlekit.session import scratch_path
 
 WINDOW = 10
 SHARD_WORDS = 1_000_000
+SHARD_DOCS = 100_000
 BLOCK_WORDS = 2_000_000
 
 # ASCII letters in lower case, digits and all parts of non-ASCII characters make words.
@@ -57,7 +58,7 @@ def cut_phrases(items: list[tuple[str, str]], size: int = WINDOW, vocabulary: di
 
 
 def build_index(docs: DataFrame, vocabulary: dict, id_col: str, text_col: str, gap: int) -> DataFrame:
-    """One stored row per shard of about ``SHARD_WORDS`` words: its documents and the postings of the vocabulary.
+    """One stored row per shard of about ``SHARD_WORDS`` words and at most ``SHARD_DOCS`` texts: its documents and the postings of the vocabulary.
 
     Positions count words through the shard, with ``gap`` free places between documents.
     """
@@ -82,16 +83,17 @@ def build_index(docs: DataFrame, vocabulary: dict, id_col: str, text_col: str, g
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shard", "doc_ids", "n_words", "terms", "ends", "positions"])
 
     def index(batches):
-        number, ids, sizes, found = TaskContext.get().partitionId() << 32, [], [], []
+        number, total, ids, sizes, found = TaskContext.get().partitionId() << 32, 0, [], [], []
         for batch in batches:
             for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = words_of(text)
                 ids.append(row_id)
                 sizes.append(len(words))
                 found.append(np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int32, len(words)))
-                if sum(sizes) >= SHARD_WORDS:
+                total += len(words)
+                if total >= SHARD_WORDS or len(ids) >= SHARD_DOCS:
                     yield shard(number, ids, sizes, found)
-                    number, ids, sizes, found = number + 1, [], [], []
+                    number, total, ids, sizes, found = number + 1, 0, [], [], []
         if ids:
             yield shard(number, ids, sizes, found)
 

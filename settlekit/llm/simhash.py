@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.llm.components import connected_components
+from settlekit.llm.hot_keys import attach_by_key
 from settlekit.session import scratch_path
 
 BITS = 64
@@ -210,10 +211,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, id_col:
     path = scratch_path(spark, "fingerprints")
     docs.select(F.col(id_col).alias("doc_id"), hashed(F.col(text_col)).alias("fp")).write.parquet(path)
     marked = spark.read.parquet(path)
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).checkpoint()
     roots = connected_components(close_links(prints, max_bits))
     rooted = prints.join(roots, prints["fp"] == roots["node"]).select("fp", "first", "root").checkpoint()
     lowest = rooted.groupBy("root").agg(F.min("first").alias("lowest"))
     linked = rooted.join(lowest, "root").select("fp", "lowest")
-    component = prints.join(linked, "fp", "left").select("fp", F.coalesce("lowest", "first").alias("component_id"))
-    return marked.join(component, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    component = prints.join(linked, "fp", "left").select("fp", "n", F.coalesce("lowest", "first").alias("component_id"))
+    # A fingerprint that many copies share stays spread over the tasks that read them.
+    return attach_by_key(marked, component, "fp", marked.count()).select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlekit.llm.hot_keys import attach_by_key
 from settlekit.session import scratch_path
 
 PARTS = 16
@@ -155,21 +156,6 @@ def encode_vectors(vectors: DataFrame, books: np.ndarray) -> DataFrame:
     return vectors.select("vec_id", "label", "vector").mapInArrow(encode, f"vec_id {kinds['vec_id']}, label {kinds['label']}, code string, error long")
 
 
-def _with_label_errors(coded: DataFrame) -> DataFrame:
-    """Adds the error summed over equal labels.
-
-    Labels that hold over a thousandth of the rows, a thousand at most, are joined where the rows
-    are; only rows of rarer labels are shuffled, so a frequent label never fills one task.
-    """
-    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
-    often = F.col("n") * 1000 > F.lit(coded.count())
-    frequent = totals.where(often).select(F.col("label").alias("l"), "label_error", F.lit(True).alias("found"))
-    joined = coded.join(F.broadcast(frequent), coded["label"].eqNullSafe(F.col("l")), "left").drop("l")
-    rare = totals.where(~often).select("label", F.col("label_error").alias("e"))
-    rest = joined.where("found is null").drop("label_error", "found").alias("c").join(rare.alias("r"), F.expr("c.label <=> r.label"))
-    return joined.where("found").drop("found").unionByName(rest.select("c.*", F.col("e").alias("label_error")))
-
-
 def compress_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> tuple[DataFrame, np.ndarray | None]:
     """Codes of all vectors (vec_id, label, code, error, label_error), and the codebooks they refer to.
 
@@ -189,4 +175,6 @@ def compress_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     # The codes are stored once: they are read for the sums and again for the result.
     path = scratch_path(table.sparkSession, "vector-codes")
     encode_vectors(vectors, books).write.parquet(path)
-    return _with_label_errors(table.sparkSession.read.parquet(path)), books
+    coded = table.sparkSession.read.parquet(path)
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    return attach_by_key(coded, totals, "label", coded.count()), books

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import tiktoken
 
 from settlekit.llm import byte_bpe, language_codes, passage_quality, phrase_index, quality_rules, simhash
@@ -191,3 +192,34 @@ def test_attention_gradients_are_right():
         down = loss()
         weights[at] += 1e-5
         assert abs((up - down) / 2e-5 - gradient[at]) < 1e-6
+
+
+def test_training_samples_stay_bounded(spark, monkeypatch):
+    """Rows without ids, and copies under one id, do not all reach the driver. Texts are made up for the test."""
+    rows = [(None, f"le chat {i} dort", "fr") for i in range(400)] + [(None, "the cat sleeps", "en")] * 400
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    seen = []
+    monkeypatch.setattr(language_codes, "_fit_bits", lambda x, y: (seen.append(len(x)), (np.zeros((x.shape[1], y.shape[1])), np.zeros(y.shape[1])))[1])
+    language_codes.train_language_model(table, per_language=400)
+    assert seen == [401]
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0)], "doc_id long, quality int")
+    monkeypatch.setattr(passage_quality, "fit_bags", lambda bags, y: len(bags))
+    assert passage_quality.train_passage_model(docs, labels) == 1
+
+
+def test_many_short_texts_make_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "SHARD_DOCS", 10)
+    docs = spark.createDataFrame([(i, "" if i % 2 else "one two") for i in range(95)], "doc_id long, text string").coalesce(1)
+    index = phrase_index.build_index(docs, {b"two": 0}, "doc_id", "text", 1)
+    assert index.count() == 10
+    assert sum(len(r["doc_ids"]) for r in index.collect()) == 95
+
+
+def test_frequent_keys_are_joined_where_they_are(spark):
+    from settlekit.llm.hot_keys import attach_by_key
+
+    rows = spark.createDataFrame([(1,)] * 3000 + [(k,) for k in range(2, 1500)] + [(None,)] * 5, "k long")
+    values = rows.groupBy("k").agg((F.coalesce("k", F.lit(-1)) * 2).alias("v"), F.count("*").alias("n"))
+    got = attach_by_key(rows, values, "k", rows.count()).groupBy("k", "v").count().collect()
+    assert {(r["k"], r["v"]): r["count"] for r in got} == {(1, 2): 3000, (None, -2): 5} | {(k, 2 * k): 1 for k in range(2, 1500)}
