@@ -30,26 +30,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates.
+    """Keep one document of each group of near duplicates: that with the smallest doc_id, then the smallest text digest.
 
-    Repeated rows of that document count as duplicates too. Rows without doc_id cannot be
-    told apart and all stay.
+    Texts are told apart by id and content, so different texts under one id, or without any,
+    are only dropped for a near duplicate. Rows without doc_id come last.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("late"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text"))
+    keyed = docs.withColumn("__key", key)
+    groups = simhash.near_duplicates(keyed, shingle_words=3, max_bits=3, id_col="__key")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct()
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage of ten words or more, or a whole shorter item.
 
-    Rows without doc_id are told apart by their text.
+    Each text is judged by itself, whatever other rows share its doc_id.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
-    keyed = docs.withColumn("__key", key)
+    keyed = docs.withColumn("__key", F.sha2("text", 256))
     found = phrase_index.find_contamination(keyed, read_table(spark, sf_dir, "benchmark"), id_col="__key")
-    bad = found.where("contaminated").select(F.col("doc_id").alias("__key"))
+    bad = found.where("contaminated").select(F.col("doc_id").alias("__key")).distinct()
     return keyed.join(bad, "__key", "left_anti").select(*docs.columns)
 
 
