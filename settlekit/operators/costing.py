@@ -1,14 +1,13 @@
 """Product costs: load-time SKU costing, five-tier item matching, recosting and product discovery.
 
 Item matching runs on distinct names only. Tiers 1, 2, 4 and 5 are equi-joins;
-tier 3 (containment either way) is blocked on character n-grams: a contained
-string's leading n-gram (n = min(length, 3)) must occur in its container, so
-candidate pairs come from an equi-join on n-grams and are then verified.
+tier 3 (containment either way) looks up the shorter name's rarest character n-gram in an
+index of the longer names' n-grams and verifies the candidates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.items import explode_items, items_from_json
@@ -18,7 +17,9 @@ from settlekit.schemas import MONEY, ORDER_KEY
 
 # First run of 4+ SKU characters inside an item name (tier 4).
 SKU_TOKEN = r"[A-Za-z0-9\-_]{4,}"
-GRAM = 3
+# Longest n-gram of the containment index, and the tasks over which a frequent one is spread.
+GRAM = 4
+SPREAD = 64
 
 
 def cost_by_sku(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -46,19 +47,32 @@ def catalogue_names(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _grams(text: str, alias: str) -> F.Column:
-    """Every substring of length 1..3 of ``text`` (deduplicated)."""
-    n = F.length(F.col(text))
+def _grams(text: Column, lengths: Column) -> Column:
+    """The distinct substrings of ``text`` that have one of the ``lengths``."""
+    cut = lambda k: F.transform(F.sequence(F.lit(1), F.length(text) - k + 1), lambda i: F.substring(text, i, k))
+    return F.array_distinct(F.flatten(F.transform(lengths, cut)))
 
-    def of_length(k: int):
-        return lambda i: F.substring(F.col(text), i, k)
 
-    grams = [F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), of_length(k)) for k in range(1, GRAM + 1)]
-    return F.array_distinct(F.filter(F.flatten(F.array(*grams)), lambda g: F.length(g) > 0)).alias(alias)
+def contained_names(short: DataFrame, long: DataFrame) -> DataFrame:
+    """Pairs (short, long) of the distinct, non-empty names in columns ``name`` where the second contains the first.
 
-
-def _lead(text: str) -> F.Column:
-    return F.substring(F.col(text), 1, GRAM)
+    The long names are indexed by all their n-grams, and a short name looks in the index for its
+    rarest one only. n-grams that hold over a thousandth of the index, a thousand at most, are
+    spread over several tasks, so names that all begin alike make no task larger than others.
+    """
+    text = F.col("name")
+    size = F.least(F.length(text), F.lit(GRAM))
+    index = long.select(F.col("name").alias("long"), F.explode(_grams(text, F.sequence(F.lit(1), size))).alias("g"))
+    sizes = index.groupBy("g").agg(F.count("*").alias("n"))
+    often = sizes.where(F.col("n") * 1000 > sizes.agg(F.sum("n")).scalar()).select("g", F.lit(SPREAD).alias("spread"))
+    # An n-gram that no long name has counts 0: its short name is contained nowhere.
+    held = short.select(text, F.explode(_grams(text, F.array(size))).alias("g")).join(sizes, "g", "left")
+    rarest = held.groupBy("name").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "g")).alias("r")).where("r.n > 0")
+    probes = rarest.select(F.col("name").alias("short"), "r.g").join(F.broadcast(often), "g", "left")
+    probes = probes.select("short", "g", F.explode(F.sequence(F.lit(0), F.coalesce("spread", F.lit(1)) - 1)).alias("part"))
+    part = F.coalesce(F.pmod(F.xxhash64("long"), F.col("spread")), F.lit(0)).cast("int")
+    parts = index.join(F.broadcast(often), "g", "left").select("long", "g", part.alias("part"))
+    return parts.join(probes, ["g", "part"]).where(F.col("long").contains(F.col("short"))).select("short", "long")
 
 
 def containment_hits(items: DataFrame, cats: DataFrame) -> DataFrame:
@@ -67,16 +81,12 @@ def containment_hits(items: DataFrame, cats: DataFrame) -> DataFrame:
     ``items`` has ``norm``; ``cats`` has ``cat_norm``, ``pos``, ``cost``. Both
     sides are non-empty strings. Returns one row per matched ``norm``.
     """
-    item_grams = items.select("norm", F.explode(_grams("norm", "g")).alias("g"))
-    cat_grams = cats.select("cat_norm", "pos", "cost", F.explode(_grams("cat_norm", "g")).alias("g"))
-    cat_in_item = item_grams.join(cats.withColumn("g", _lead("cat_norm")), "g").filter(
-        F.col("norm").contains(F.col("cat_norm"))
-    )
-    item_in_cat = items.select("norm", _lead("norm").alias("g")).join(cat_grams, "g").filter(
-        F.col("cat_norm").contains(F.col("norm"))
+    first = cats.groupBy("cat_norm").agg(F.min("pos").alias("pos"), F.min_by("cost", "pos").alias("cost"))
+    ours, theirs = items.select(F.col("norm").alias("name")), first.select(F.col("cat_norm").alias("name"))
+    pairs = contained_names(theirs, ours).select(F.col("long").alias("norm"), F.col("short").alias("cat_norm")).union(
+        contained_names(ours, theirs).select("short", "long")
     )
-    pairs = cat_in_item.select("norm", "pos", "cost").unionByName(item_in_cat.select("norm", "pos", "cost"))
-    return pairs.groupBy("norm").agg(F.min_by("cost", "pos").alias("t3_cost"))
+    return pairs.join(first, "cat_norm").groupBy("norm").agg(F.min_by("cost", "pos").alias("t3_cost"))
 
 
 def match_item_costs(names: DataFrame, catalogue: DataFrame) -> DataFrame:

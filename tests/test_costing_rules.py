@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from settlekit.functions.items import explode_items, items_from_json
 from settlekit.operators import costing
+from settlekit.operators.costing import contained_names
 
 CATALOGUE = [
     ("SKU-1", "Blue Mug", "10", 1),
@@ -62,3 +65,25 @@ def test_both_item_grammars(spark):
     orders = spark.createDataFrame([(1, "a", "Mug x2 | Tea")], "snapshot_id long, order_id string, items_summary string")
     for grammar in ("report", "costing"):
         assert [(r["name"], r["qty"]) for r in explode_items(orders, grammar).orderBy("position").collect()] == [("Mug", 2), ("Tea", 1)]
+
+
+def test_containment_of_names_that_begin_alike(spark):
+    """Made-up names with one beginning and few distinct n-grams, against comparing all pairs."""
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choice("ab ") for _ in range(n))
+    long = sorted({"silk scarf " + word(rng.randint(0, 9)) for _ in range(300)} | {"ab", "a", "scarf"})
+    short = sorted({word(rng.randint(1, 6)) for _ in range(80)} | {"silk scarf", "silk scarf ab", "xyz", "scarfs", "f a", "silk"})
+    table = lambda names: spark.createDataFrame([(n,) for n in names], "name string")
+    pairs = [tuple(r) for r in contained_names(table(short), table(long)).collect()]
+    assert sorted(pairs) == sorted((s, t) for s in short for t in long if s in t)
+
+
+def test_frequent_beginnings_fill_no_task(spark):
+    names = spark.range(20000).select(F.format_string("oud perfume %05d", "id").alias("name"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = contained_names(names, names).groupBy(F.spark_partition_id()).count()
+        counts = [r["count"] for r in sizes.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(counts) == 20000 and len(counts) == 8 and max(counts) < 5000
