@@ -7,13 +7,15 @@ is reduced on each input partition before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions.text import assign_auto_sku, strip_ws
 
-# Two payout nets closer than this are the same payment.
-NET_TOLERANCE = "0.001"
+# Money counted in its smallest unit, and how many units two payout nets must differ to be two payments.
+TICKS = 10_000
+NEAR_TICKS = 10
 
 
 def dedup_orders(orders: DataFrame) -> DataFrame:
@@ -28,27 +30,45 @@ def dedup_orders(orders: DataFrame) -> DataFrame:
     return kept.select(*orders.columns)
 
 
-def _greedy_keep(rows: str) -> Column:
-    """Replay the first-wins rule over seq-sorted rows of one value chain.
+def _replay(rows: DataFrame, group: list[str]) -> DataFrame:
+    """The rows that the first-wins rule keeps, found row by row in the order of arrival.
 
-    A row is dropped when a kept earlier row has a net within the tolerance
-    and either the same date or no date. Runs as a JVM-side array fold.
+    Rows of a group are streamed in order; only the kept nets of the current group are in memory.
     """
-    tol = F.lit(NET_TOLERANCE).cast("decimal(18,4)")
 
-    def blocks(acc, x):
-        return F.exists(
-            acc,
-            lambda k: (F.abs(k["net"] - x["net"]) < tol)
-            & (k["d"].isNull() | (k["d"] == x["d"])),
-        )
-
-    empty = F.filter(F.col(rows), lambda x: F.lit(False))
-    return F.aggregate(
-        F.col(rows),
-        empty,
-        lambda acc, x: F.when(blocks(acc, x), acc).otherwise(F.concat(acc, F.array(x))),
-    )
+    def kept(batches):
+        last, cells = None, {}
+        for batch in batches:
+            keep = []
+            for tick, *key in zip(*(batch.column(c).to_pylist() for c in ("tick", *group))):
+                if key != last:
+                    last, cells = key, {}
+                # Kept nets are further apart than a cell is wide, so each cell holds one at most.
+                cell = tick // NEAR_TICKS
+                keep.append(all(abs(cells.get(c, tick + NEAR_TICKS) - tick) >= NEAR_TICKS for c in (cell - 1, cell, cell + 1)))
+                if keep[-1]:
+                    cells[cell] = tick
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return rows.repartition(*group).sortWithinPartitions(*group, "seq").mapInArrow(kept, rows.schema)
+
+
+def _first_of_near(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Rows (seq, tick and ``group``) of which no earlier kept row of the group is nearer than the tolerance.
+
+    All rows are judged at once, in rounds: a row is kept once no open earlier one is near, and
+    whatever is near a kept row is dropped. A round needs no shuffle of its own. Two rounds
+    settle all but long chains of near nets, whose open rest is replayed in order.
+    """
+    near = Window.partitionBy(*group).orderBy("tick").rangeBetween(1 - NEAR_TICKS, NEAR_TICKS - 1)
+    kept = F.col("kept")
+    judged = rows.withColumn("kept", F.lit(None).cast("boolean"))
+    for _ in range(2):
+        first = F.min(F.when(kept.isNull(), F.col("seq"))).over(near) == F.col("seq")
+        judged = judged.withColumn("kept", F.coalesce(kept, F.when(first, True)))
+        judged = judged.withColumn("kept", F.coalesce(kept, F.when(F.max(kept).over(near), False)))
+    of_state = lambda state: judged.where(state).select(*rows.columns)
+    return of_state(kept).unionByName(_replay(of_state(kept.isNull()), group))
 
 
 def dedup_collection_seqs(collections: DataFrame) -> DataFrame:
@@ -57,68 +77,30 @@ def dedup_collection_seqs(collections: DataFrame) -> DataFrame:
     1. A null net never matches, so such rows are kept outright.
     2. Rows equal in snapshot, order, return flag, date and net: only the
        earliest can be kept, so they collapse by partial aggregation first.
-    3. Sorted by net, a gap of at least the tolerance separates rows that can
-       never affect each other, splitting each order's rows into chains.
-       Chains are found inside 1-SAR buckets of the net (so no task holds a
-       whole order), then linked across adjacent buckets through a summary
-       with one row per occupied bucket.
-    4. Each chain replays the sequential rule as an array fold.
+    3. Undated rows are blocked by undated ones only, so they are settled first.
+    4. A kept undated row blocks later dated rows with a near net. It is looked up by cells of
+       the net, so no task holds a whole order.
+    5. What is left of the dated rows is settled per order and date.
     """
     key = ["snapshot_id", "order_id", "is_return"]
     net = F.col("collected_amount")
-    tol = F.lit(NET_TOLERANCE).cast("decimal(18,4)")
     null_net = collections.filter(net.isNull()).select("seq")
+    tick = (net * TICKS).cast("bigint").alias("tick")
     distinct = (
-        collections.filter(net.isNotNull())
-        .groupBy(*key, "collection_date", "collected_amount")
-        .agg(F.min("seq").alias("seq"))
-        .withColumn("bucket", F.floor(net).cast("bigint"))
-    )
-    # Chains inside each bucket.
-    in_bucket = Window.partitionBy(*key, "bucket").orderBy("collected_amount", "seq")
-    gap = net - F.lag(net).over(in_bucket)
-    starts = F.when(gap.isNull() | (gap >= tol), 1).otherwise(0)
-    local = distinct.withColumn("local", F.sum(starts).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    # One row per occupied bucket: does its first chain continue the previous bucket's last chain?
-    buckets = local.groupBy(*key, "bucket").agg(
-        F.max("local").alias("n"), F.min(net).alias("lo"), F.max(net).alias("hi")
-    )
-    by_bucket = Window.partitionBy(*key).orderBy("bucket")
-    linked = (F.lag("bucket").over(by_bucket) == F.col("bucket") - 1) & (
-        F.col("lo") - F.lag("hi").over(by_bucket) < tol
+        collections.filter(net.isNotNull()).groupBy(*key, F.col("collection_date").alias("day"), tick).agg(F.min("seq").alias("seq"))
     )
-    buckets = buckets.withColumn("linked", F.coalesce(linked, F.lit(False))).withColumn(
-        "prev_n", F.lag("n").over(by_bucket)
-    )
-    carry = F.col("linked") & (F.col("prev_n") == 1)
-    origin = F.last(F.when(~carry, F.struct("bucket", "linked", "prev_n")), ignorenulls=True).over(
-        by_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    )
-    buckets = buckets.withColumn("o", origin).select(
-        *key,
-        "bucket",
-        F.when(F.col("o.linked"), F.col("o.bucket") - 1).otherwise(F.col("o.bucket")).alias("first_bucket"),
-        F.when(F.col("o.linked"), F.col("o.prev_n")).otherwise(F.lit(1)).cast("bigint").alias("first_local"),
-    )
-    chained = local.join(buckets, [*key, "bucket"]).select(
-        *key,
-        "seq",
-        "collection_date",
-        "collected_amount",
-        F.when(F.col("local") == 1, F.col("first_bucket")).otherwise(F.col("bucket")).alias("chain_bucket"),
-        F.when(F.col("local") == 1, F.col("first_local")).otherwise(F.col("local")).alias("chain_local"),
-    )
-    folded = (
-        chained.groupBy(*key, "chain_bucket", "chain_local")
-        .agg(
-            F.array_sort(
-                F.collect_list(F.struct(F.col("seq"), F.col("collection_date").alias("d"), net.alias("net")))
-            ).alias("rows")
-        )
-        .select(F.explode(_greedy_keep("rows")).alias("k"))
-        .select(F.col("k.seq").alias("seq"))
+    undated = _first_of_near(distinct.filter("day is null").drop("day"), key)
+    cell = F.floor(F.col("tick") / NEAR_TICKS)
+    blockers = undated.select(
+        *[F.col(c).alias(f"by_{c}") for c in (*key, "tick", "seq")], F.explode(F.array(cell - 1, cell, cell + 1)).alias("by_cell")
     )
-    return folded.unionByName(null_net)
+    blocked = F.col("by_cell") == cell
+    for c in key:
+        blocked &= F.col(f"by_{c}").eqNullSafe(F.col(c))
+    blocked &= (F.abs(F.col("by_tick") - F.col("tick")) < NEAR_TICKS) & (F.col("by_seq") < F.col("seq"))
+    dated = distinct.filter("day is not null").join(blockers, blocked, "left_anti")
+    kept = _first_of_near(dated, [*key, "day"])
+    return kept.select("seq").unionByName(undated.select("seq")).unionByName(null_net)
 
 
 def dedup_collections(collections: DataFrame) -> DataFrame:

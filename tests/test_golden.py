@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from settlekit.operators.dedup import dedup_collections
+from settlekit.operators.dedup import dedup_collection_seqs, dedup_collections
 from settlekit.operators.ledger import reconcile
 from settlekit.operators.reports import report_kpis, snapshot_stats
 from settlekit.schemas import COLLECTION_SCHEMA, ORDER_SCHEMA
@@ -123,3 +123,23 @@ def test_payout_rule_matches_row_by_row_walk(spark):
     assert got == _walk(walk_rows)
     again = sorted(r.seq for r in dedup_collections(dedup_collections(df)).collect())
     assert again == got
+
+
+def test_long_chains_of_near_payouts(spark):
+    """A million made-up nets, each 0.0005 from the next: every second one is a payment of its own."""
+    rows = spark.range(1_000_000).select(
+        F.lit(1).alias("snapshot_id"), F.lit("A").alias("order_id"), F.lit(False).alias("is_return"), F.col("id").alias("seq"),
+        (F.col("id") * F.lit(D("0.0005"))).cast("decimal(18,4)").alias("collected_amount"), F.lit(dt.date(2026, 1, 1)).alias("collection_date"),
+    )
+    kept = dedup_collection_seqs(rows).agg(F.count("*"), F.count_if(F.col("seq") % 2 == 1), F.countDistinct("seq")).first()
+    assert tuple(kept) == (500_000, 0, 500_000)
+
+
+def test_undated_payouts_block_dated_ones_only_while_kept(spark):
+    """Chains in random order over few near nets, dated and not, against the row-by-row walk."""
+    rng = random.Random(11)
+    days = [None, None, dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
+    rows = [(1, rng.choice("AB"), False, seq, D(rng.randint(-120, 120)) / 10_000, rng.choice(days)) for seq in range(700)]
+    schema = "snapshot_id long, order_id string, is_return boolean, seq long, collected_amount decimal(18,4), collection_date date"
+    got = sorted(r.seq for r in dedup_collection_seqs(spark.createDataFrame(rows, schema)).collect())
+    assert got == _walk([(seq, (snap, oid, ret), day, net) for snap, oid, ret, seq, net, day in rows])
