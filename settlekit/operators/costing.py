@@ -173,6 +173,15 @@ def recost_orders(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def recost_audit(recosted: DataFrame) -> DataFrame:
+    """Per snapshot: orders, orders with a priced item, items checked and items priced."""
+    return recosted.groupBy("snapshot_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if(F.col("priced_items") > 0).alias("recosted_orders"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("checked_items", "priced_items")],
+    )
+
+
 def apply_recost(orders: DataFrame, recosted: DataFrame) -> DataFrame:
     """Orders with their cost column replaced by the recosted one."""
     cols = orders.columns

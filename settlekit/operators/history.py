@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions.items import explode_items
@@ -12,6 +12,8 @@ from settlekit.operators.ledger import collection_rollup, payment_status, profit
 from settlekit.operators.reports import money2
 from settlekit.schemas import MONEY
 
+PAYOUT_SUMS = ("original_collected", "total_collection_fee", "collected_amount", "returned_amount")
+
 
 def first_exports(orders: DataFrame) -> DataFrame:
     """Each order id's kept row with the smallest seq, with the store status of its latest row."""
@@ -19,35 +21,45 @@ def first_exports(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(*first, F.max_by("salla_status", "seq").alias("salla_status"))
 
 
-def settle_across_runs(orders: DataFrame, collections: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One row per order id: its first export, recosted, with payouts of any snapshot.
+def payments_across_runs(first: DataFrame, collections: DataFrame) -> DataFrame:
+    """First exports with the payouts of any snapshot: their sums, counts, dates and the payment status.
 
-    An order exported again in a later run can only change store_cancelled. Payouts without an
-    order are left out. items_summary comes along for product reports.
+    Payouts without an order are left out.
     """
-    first = first_exports(orders)
-    first = apply_recost(first, recost_orders(first, catalogue))
     paid = ~F.col("is_return") & (F.col("collected_amount") != 0)
-    runs = collections.groupBy("order_id").agg(F.min(F.when(paid, F.col("snapshot_id"))).alias("paid_snapshot_id"))
+    runs = collections.groupBy("order_id").agg(
+        F.min(F.when(paid, F.col("snapshot_id"))).alias("paid_snapshot_id"),
+        F.min(F.when(paid, F.col("collection_date"))).alias("first_collection_date"),
+    )
     totals = collection_rollup(collections, ["order_id"]).drop("max_account").join(runs, "order_id")
     joined = first.withColumnsRenamed({"snapshot_id": "order_snapshot_id", "price": "expected_amount"}).join(totals, "order_id", "left")
-    money = ("original_collected", "total_collection_fee", "collected_amount", "returned_amount")
     filled = joined.withColumns(
-        {c: F.coalesce(c, F.lit(0)).cast(MONEY) for c in money}
+        {c: F.coalesce(c, F.lit(0)).cast(MONEY) for c in PAYOUT_SUMS}
         | {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("transaction_count", "return_count")}
     )
-    return filled.select(
+    return filled.withColumns({"status": payment_status(), "store_cancelled": store_cancelled()})
+
+
+def settle_across_runs(orders: DataFrame, collections: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row per order id: its first export, recosted, with payouts of any snapshot.
+
+    An order exported again in a later run can only change store_cancelled. items_summary comes
+    along for product reports.
+    """
+    first = first_exports(orders)
+    first = apply_recost(first, recost_orders(first, catalogue))
+    return payments_across_runs(first, collections).select(
         "order_id",
         "order_snapshot_id",
         "platform",
         "account_name",
         "order_date",
         "expected_amount",
-        *money,
+        *PAYOUT_SUMS,
         "cost",
         profit(True).alias("net_profit"),
-        payment_status().alias("status"),
-        store_cancelled().alias("store_cancelled"),
+        "status",
+        "store_cancelled",
         "transaction_count",
         "return_count",
         "last_collection_date",
@@ -94,6 +106,68 @@ def receivables_ageing(settled: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def cash_forecast(payments: DataFrame) -> DataFrame:
+    """Money still owed per platform and week in which it should arrive.
+
+    ``payments`` comes from :func:`payments_across_runs`. A platform's typical delay is the least
+    number of days within which at least half of its paid orders were paid. An owed order is due
+    that long after its date; weeks begin on Monday. Without a date or a typical delay the week is null.
+    """
+    delay = F.datediff("first_collection_date", "order_date").alias("delay")
+    paid = payments.where(F.col("status").isin("paid", "overpaid")).select(F.col("platform").alias("of"), delay).where("delay is not null")
+    typical = paid.groupBy("of").agg(F.expr("cast(percentile_disc(0.5) within group (order by delay) as int)").alias("typical_days"))
+    owed = payments.where((F.col("status") == "unpaid") & ~F.col("store_cancelled"))
+    due = owed.join(typical, F.col("platform").eqNullSafe(F.col("of")), "left").withColumn(
+        "due_week", F.trunc(F.date_add("order_date", F.col("typical_days")), "week")
+    )
+    return due.groupBy("platform", "due_week", "typical_days").agg(
+        F.count("*").alias("orders"), F.coalesce(F.sum("expected_amount"), F.lit(0)).cast(MONEY).alias("amount")
+    )
+
+
+def receivables_by_run(first: DataFrame, collections: DataFrame, runs: DataFrame) -> DataFrame:
+    """How the money owed per platform moved in every run (column snapshot_id of ``runs``).
+
+    ``first`` holds the first exports of orders, ``collections`` the kept payouts. An order changes
+    state only in the run that brings it and in runs that bring payouts for it, so only those are
+    looked at, whatever the number of runs; the balances between are running sums over a row per
+    run and platform. Cancelled orders are left out.
+    """
+    orders = first.where(~store_cancelled()).select("order_id", "platform", F.col("snapshot_id").alias("entered"), F.col("price").alias("owed"))
+    pays, returns = F.count_if(~F.col("is_return")), F.count_if("is_return")
+    net = F.coalesce(F.sum(F.when(~F.col("is_return"), F.col("collected_amount"))), F.lit(0))
+    paid = collections.groupBy("order_id", "snapshot_id").agg(pays.alias("pays"), returns.alias("returns"), net.alias("net"))
+    nothing = orders.select("*", F.col("entered").alias("snapshot_id"), *[F.lit(0).alias(c) for c in ("pays", "returns", "net")])
+    # What was paid before the order came counts from then on.
+    events = nothing.unionByName(orders.join(paid, "order_id").withColumn("snapshot_id", F.greatest("snapshot_id", "entered")))
+    by_run = events.groupBy("order_id", "platform", "entered", "owed", "snapshot_id").agg(*[F.sum(c).alias(c) for c in ("pays", "returns", "net")])
+    so_far = Window.partitionBy("order_id").orderBy("snapshot_id")
+    total = lambda c: F.sum(c).over(so_far)
+    is_open = (total("net") == 0) & ~((total("returns") > 0) & (total("pays") == 0))
+    states = by_run.withColumn("open", is_open).withColumn("before", F.lag("open").over(so_far))
+    came, was = F.col("before").isNull(), F.coalesce("before", F.lit(True))
+    moved = lambda when: F.when(when, F.col("owed")).otherwise(0)
+    moves = states.select(
+        "snapshot_id",
+        "platform",
+        moved(came).alias("new_orders"),
+        moved(~was & F.col("open")).alias("reopened"),
+        moved(was & ~F.col("open")).alias("settled"),
+        (F.col("open").cast("int") - F.coalesce(F.col("before").cast("int"), F.lit(0))).alias("opened"),
+    )
+    # Every run from the platform's first order on has a row, also when nothing moved.
+    all_runs = runs.where("snapshot_id is not null").select(F.array_sort(F.collect_set("snapshot_id"))).scalar()
+    since = orders.groupBy("platform").agg(F.min("entered").alias("since")).withColumn("runs", all_runs)
+    quiet = since.select(F.explode(F.filter("runs", lambda r: r >= F.col("since"))).alias("snapshot_id"), "platform")
+    quiet = quiet.select("*", *[F.lit(0).alias(c) for c in moves.columns[2:]])
+    totals = moves.unionByName(quiet).groupBy("snapshot_id", "platform").agg(*[F.sum(c).alias(c) for c in moves.columns[2:]])
+    until = Window.partitionBy("platform").orderBy("snapshot_id")
+    change = F.col("new_orders") + F.col("reopened") - F.col("settled")
+    balances = totals.withColumn("closing", F.sum(change).over(until)).withColumn("opening", F.col("closing") - change)
+    money = [F.col(c).cast(MONEY).alias(c) for c in ("opening", "new_orders", "reopened", "settled", "closing")]
+    return balances.select("snapshot_id", "platform", *money, F.sum("opened").over(until).cast("bigint").alias("open_orders"))
+
+
 def product_profit(settled: DataFrame) -> DataFrame:
     """Quantity, sales and profit per normalised product name, each order split over its items by quantity.
 

@@ -46,11 +46,6 @@ def open_snapshot(snapshots: DataFrame, as_of, label: str | None = None) -> Data
     return snapshots.select(*new.columns).unionByName(new)
 
 
-def remove_snapshot(df: DataFrame, snapshot_id) -> DataFrame:
-    """Rows of every other snapshot (a null snapshot id counts as another snapshot)."""
-    return df.filter(~F.coalesce(F.col("snapshot_id") == snapshot_id, F.lit(False)))
-
-
 def kpi_rows(ledger: DataFrame, snapshots: DataFrame, as_of) -> DataFrame:
     """The saved KPI row of each snapshot in the ledger."""
     status = F.col("status")

@@ -16,6 +16,7 @@ from settlekit.functions.amounts import amazon_order_id, clean_amounts as _clean
 from settlekit.functions.amounts import noon_collection_id, noon_order_id, numeric_order_id
 from settlekit.functions.dates import add_calendar
 from settlekit.functions.dates import clean_dates as _clean_dates
+from settlekit.functions.text import strip_ws
 from settlekit.operators.arrivals import next_number, number_rows
 from settlekit.operators.dedup import dedup_collections, dedup_orders
 from settlekit.plans.base import persisted
@@ -215,6 +216,20 @@ def _lines_by_feed(rows: DataFrame, context: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(lines.schema).parquet(path)
 
 
+def payout_loaders(as_of) -> dict:
+    """The loader of every settlement feed."""
+    return {
+        "Tabby": N.tabby_collections,
+        "SMSA": N.smsa_collections,
+        "Ilasouq": partial(N.salla_collections, as_of=as_of),
+        "Noon": N.noon_collections,
+        "Trendyol": N.trendyol_collections,
+        "Amazon": N.amazon_collections,
+        "Tamara": N.tamara_collections,
+        "Website": partial(N.website_collections, as_of=as_of),
+    }
+
+
 def ingest_inbox_frames(
     files: DataFrame, rows: DataFrame, snapshot_id: int | Column, as_of, book: str | None = None, batch: Column | None = None
 ) -> Inbox:
@@ -244,16 +259,6 @@ def ingest_inbox_frames(
         "Ilasouq Orders": N.salla_orders,
         "Website": N.website_orders,
     }
-    payout_loaders = {
-        "Tabby": N.tabby_collections,
-        "SMSA": N.smsa_collections,
-        "Ilasouq": partial(N.salla_collections, as_of=as_of),
-        "Noon": N.noon_collections,
-        "Trendyol": N.trendyol_collections,
-        "Amazon": N.amazon_collections,
-        "Tamara": N.tamara_collections,
-        "Website": partial(N.website_collections, as_of=as_of),
-    }
     # Only feeds that the inbox holds are planned; the first stands in for their columns where it holds none.
     present = ctx.agg(F.collect_set("order_feed"), F.collect_set("settlement_feed")).first()
 
@@ -263,7 +268,7 @@ def ingest_inbox_frames(
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     orders = load(order_loaders, present[0], orders_in)
-    colls = load(payout_loaders, present[1], payouts_in)
+    colls = load(payout_loaders(as_of), present[1], payouts_in)
     # Each normaliser runs once: the unions feed the file ranks and the canonical rows.
     orders = persisted(orders)
     colls = persisted(colls)
@@ -324,6 +329,35 @@ def ingest_inbox_frames(
     return Inbox(order_rows, coll_rows, costs, rejects)
 
 
+def unloaded_payout_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of payout statements that became no collection, with the reason.
+
+    Data lines are those below the header row, or all lines of a file without one. Lines whose
+    cells are all blank are left out; the cells of the others are returned as they came.
+    """
+    files, rows = _inbox(spark, tables_dir)
+    as_of = inbox_as_of(files)
+    ctx = persisted(I.file_context(files, persisted(rows.filter(F.col("row_no") < I.HEADER_SCAN_ROWS))))
+    lines = _lines_by_feed(rows, ctx)
+    loaders = payout_loaders(as_of) | {"Amazon": N.amazon_payout_lines}
+    in_feed = lambda feed: lines.filter(F.col("settlement_feed") == feed).drop("order_feed", "settlement_feed")
+    parts = [load(files, in_feed(feed), context=ctx).select("file_id", "row_no") for feed, load in loaders.items()]
+    loaded = persisted(reduce(DataFrame.union, parts))
+
+    statements = ctx.filter(F.col("settlement_feed").isNotNull()).select("file_id", "settlement_feed", F.coalesce("header_row", F.lit(-1)).alias("top"))
+    useful = loaded.select("file_id").distinct().withColumn("useful", F.lit(True))
+    statements = statements.join(useful, "file_id", "left")
+    filled = F.exists("cells", lambda c: F.coalesce(strip_ws(c) != "", F.lit(False)))
+    below = rows.filter(filled).join(statements, "file_id").filter(F.col("row_no") > F.col("top")).dropDuplicates(["file_id", "row_no"])
+    total = F.exists("cells", lambda c: F.coalesce(F.lower(strip_ws(c)).rlike(r"^(grand )?total\b|^(الإجمالي|المجموع)"), F.lit(False)))
+    reason = (
+        F.when(F.col("useful").isNull(), "no line of this file could be loaded; its columns may have other names")
+        .when(total, "total line")
+        .otherwise("no order number or no amount")
+    )
+    return below.join(loaded, ["file_id", "row_no"], "left_anti").select("file_id", "row_no", "settlement_feed", "cells", reason.alias("reason"))
+
+
 def ingest_inbox(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
     """Load the inbox for the next snapshot and report, per file, rows extracted and kept.
 

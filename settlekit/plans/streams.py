@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.session import scratch_path
-from settlekit.sources.tables import read_table
+from settlekit.sources.tables import read_table, table_path
 from settlekit.streaming import stateful as S
 
 
+def _source(tables_dir: str, name: str) -> str:
+    """A table as a stream source, whether it is one file or a folder of part files.
+
+    Spark takes a plain path for a folder; a pattern in braces that matches nothing else may be either.
+    """
+    folder, _, table = table_path(tables_dir, name).rpartition("/")
+    return f"{folder}/{{{table}}}"
+
+
 def _run(queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -25,7 +34,7 @@ def stream_return_scans(spark: SparkSession, tables_dir: str, work_dir: str | No
     """Registered return scans as maintained by the live scan stream."""
     base = work_dir or scratch_path(spark, "scan-stream")
     schema = read_table(spark, tables_dir, "return_scans").schema
-    _run(S.start_return_scans(spark, tables_dir, f"{base}/out", f"{base}/checkpoint", schema, "return_scans.parquet"))
+    _run(S.start_return_scans(spark, _source(tables_dir, "return_scans"), f"{base}/out", f"{base}/checkpoint", schema))
     return S.registered_scans(spark, f"{base}/out")
 
 
@@ -33,7 +42,7 @@ def stream_payout_rollup(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Per-order payout totals as maintained by the live payout stream."""
     base = work_dir or scratch_path(spark, "payout-stream")
     schema = read_table(spark, tables_dir, "payouts").schema
-    _run([S.start_payout_rollup(spark, tables_dir, f"{base}/out", f"{base}/checkpoint", schema, "payouts.parquet")])
+    _run([S.start_payout_rollup(spark, _source(tables_dir, "payouts"), f"{base}/out", f"{base}/checkpoint", schema)])
     return S.payout_rollup(spark, f"{base}/out").select(
         "snapshot_id",
         "order_id",
@@ -49,8 +58,8 @@ def stream_inbox_ingest(spark: SparkSession, tables_dir: str, work_dir: str | No
     next_id = runs.select(F.coalesce(F.max("snapshot_id") + 1, F.lit(1))).first()[0]
     as_of = files.select(F.max("modified_at").cast("date")).first()[0]
     q = S.start_inbox_ingest(
-        spark, tables_dir, read_table(spark, tables_dir, "feed_rows"), next_id, as_of,
-        f"{base}/out", f"{base}/checkpoint", files.schema, "feed_files.parquet",
+        spark, _source(tables_dir, "feed_files"), read_table(spark, tables_dir, "feed_rows"), next_id, as_of,
+        f"{base}/out", f"{base}/checkpoint", files.schema,
     )
     _run([q])
     parts = []

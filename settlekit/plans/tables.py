@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from settlekit.plans.base import (
     registered_scans,
 )
 from settlekit.session import scratch_path
+from settlekit.sinks import catalog as K
 from settlekit.sinks import writers as W
 from settlekit.sources.tables import read_table
 
@@ -43,31 +46,28 @@ def open_snapshot(spark: SparkSession, tables_dir: str, as_of=None, label: str |
 
 
 def reset_snapshot(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None, out_dir: str | None = None) -> DataFrame:
-    """Remove one snapshot (default the active one) from orders and collections, and count rows before and after.
+    """Remove one snapshot (default the active one) from orders, collections and saved KPIs, and count rows before and after.
 
-    The remaining rows are written as new table versions under ``out_dir``; the snapshot keeps
-    its entry in the snapshot list.
+    The tables are first stored by snapshot in the catalog, under ``out_dir``; the snapshot is
+    then dropped as a partition, which rewrites no other one. It keeps its entry in the snapshot list.
     """
     runs = read_table(spark, tables_dir, "run_snapshots")
-    sid = S.active_snapshot(runs, snapshot_id)
+    sid = runs.select(S.active_snapshot(runs, snapshot_id)).first()[0] if snapshot_id is None else snapshot_id
     base = out_dir or scratch_path(spark, "reset")
-    tables = {"orders": read_table(spark, tables_dir, "shop_orders"), "collections": read_table(spark, tables_dir, "payouts")}
-    counts = runs.agg(F.lit("snapshots").alias("table_name"), F.count("*").alias("rows_before"), F.count("*").alias("rows_after"))
-    for name, rows in tables.items():
-        W.write_dataset(S.remove_snapshot(rows, sid), f"{base}/{name}")
-        after = spark.read.parquet(f"{base}/{name}").select(F.count("*")).scalar()
-        counts = counts.unionByName(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before"), after.alias("rows_after")))
-    return counts
-
-
-def reset_snapshot_tables(spark: SparkSession, paths: dict[str, str], snapshot_id: int, out_dir: str) -> dict[str, str]:
-    """Write stored tables (orders, collections, KPI rows; name to path) without one snapshot, as new versions."""
-    out = {}
-    for name, path in paths.items():
-        out[name] = f"{out_dir.rstrip('/')}/{name}"
-        kept = S.remove_snapshot(spark.read.parquet(path), snapshot_id)
-        kept.write.mode("errorifexists").partitionBy("snapshot_id").parquet(out[name])
-    return out
+    prefix = "reset_" + uuid.uuid4().hex[:12]
+    sources = {"orders": read_table(spark, tables_dir, "shop_orders"), "collections": read_table(spark, tables_dir, "payouts")}
+    kpis = S.kpi_rows(ledger(spark, tables_dir, F.lit(sid)), runs, default_as_of(spark, tables_dir))
+    names = {table: f"{prefix}_{table}" for table in (*sources, "kpis")}
+    for table, rows in (sources | {"kpis": kpis}).items():
+        K.create_snapshot_table(rows, names[table], f"{base}/{table}")
+        K.store_snapshots(rows, names[table])
+    before = {table: spark.table(names[table]).count() for table in sources}
+    K.drop_snapshot(spark, list(names.values()), sid)
+    counts = [(table, n, spark.table(names[table]).count()) for table, n in before.items()]
+    for name in names.values():
+        spark.sql(f"DROP TABLE {name}")
+    n_runs = runs.count()
+    return spark.createDataFrame([*counts, ("snapshots", n_runs, n_runs)], "table_name string, rows_before bigint, rows_after bigint")
 
 
 def _store_kpis(kpis: DataFrame, path: str, snapshot_ids: list[int]) -> DataFrame:

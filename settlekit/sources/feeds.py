@@ -449,8 +449,8 @@ def trendyol_collections(files: DataFrame, rows: DataFrame, context: DataFrame |
     return out.filter(F.col("order_id").isNotNull() & (F.col("collected_amount") != 0))
 
 
-def amazon_collections(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    """Amazon statement lines folded per file and order id: signed sum of line totals."""
+def amazon_payout_lines(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
+    """Amazon statement lines that name an order, with their total and date."""
     ctx = (context if context is not None else file_context(files, rows)).filter(F.col("settlement_feed") == "Amazon")
     both = (
         rows.filter(F.col("row_no") < 10)
@@ -471,7 +471,7 @@ def amazon_collections(files: DataFrame, rows: DataFrame, context: DataFrame | N
     )
     fields = {"id": [has("رقم الطلب")], "total": [has("الإجمالي")], "date": [has("التاريخ")]}
     r = data_rows(resolve(ctx, fields), rows)
-    lines = r.select(
+    return r.select(
         "file_id",
         "row_no",
         "account",
@@ -479,6 +479,11 @@ def amazon_collections(files: DataFrame, rows: DataFrame, context: DataFrame | N
         clean_amounts(cell("total")).alias("total"),
         clean_dates(cell("date"), "collections").alias("d"),
     ).filter(F.col("order_id").isNotNull())
+
+
+def amazon_collections(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
+    """Amazon statement lines folded per file and order id: signed sum of line totals."""
+    lines = amazon_payout_lines(files, rows, context)
     g = lines.groupBy("file_id", "order_id").agg(
         F.min("row_no").alias("row_no"),
         F.first("account").alias("account"),

@@ -81,19 +81,19 @@ def _batch_sink(out_dir: str):
     return write
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType, file_glob: str | None = None) -> DataFrame:
-    """Parquet files arriving in the folder ``source`` (optionally only names matching ``file_glob``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source)
+def read_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+    """Parquet files arriving at ``source``: a folder, a single file, or a pattern of either.
+
+    All files present form one batch, so their rows take effect in the order of seq, whatever files they are in.
+    """
+    return spark.readStream.schema(schema).parquet(source)
 
 
 def start_return_scans(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema: T.StructType, file_glob: str | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema: T.StructType
 ) -> list[StreamingQuery]:
     """Start the scan stream over Parquet files arriving in ``source``; runs until the files present are processed."""
-    stream = read_stream(spark, source, schema, file_glob)
+    stream = read_stream(spark, source, schema)
     changes, rejected = return_scan_changes(stream)
     q1 = (
         changes.writeStream.outputMode("update")
@@ -216,10 +216,10 @@ def payout_rollup_changes(payouts: DataFrame) -> DataFrame:
 
 
 def start_payout_rollup(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema: T.StructType, file_glob: str | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema: T.StructType
 ) -> StreamingQuery:
     """Start the payout stream over Parquet files arriving in ``source``."""
-    stream = read_stream(spark, source, schema, file_glob)
+    stream = read_stream(spark, source, schema)
     return (
         payout_rollup_changes(stream)
         .writeStream.outputMode("update")
@@ -245,7 +245,6 @@ def start_inbox_ingest(
     out_dir: str,
     checkpoint: str,
     schema: T.StructType,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Load inbox files as their rows in the file table arrive; each file is ingested by exactly one batch.
 
@@ -262,5 +261,5 @@ def start_inbox_ingest(
         for name, df in box._asdict().items():
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
 
-    stream = read_stream(spark, source, schema, file_glob)
+    stream = read_stream(spark, source, schema)
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

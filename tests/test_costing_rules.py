@@ -51,6 +51,7 @@ def test_orders_take_the_cost_of_their_priced_items(spark, catalogue):
     )
     got = {r["order_id"]: (int(r["cost"]), r["priced_items"], r["checked_items"]) for r in costing.recost_orders(orders, catalogue).collect()}
     assert got == {"a": (23, 2, 2), "b": (8, 0, 1), "c": (9, 0, 0)}
+    assert [tuple(r) for r in costing.recost_audit(costing.recost_orders(orders, catalogue)).collect()] == [(1, 3, 1, 3, 2)]
 
 
 def test_quantities_beyond_the_int_range_are_costed(spark, catalogue):

@@ -6,14 +6,16 @@ import pytest
 
 from compare import assert_same, duck
 from settlekit.plans import costing as costing_jobs
+from settlekit.plans import history as history_jobs
+from settlekit.plans import history_sql
 from settlekit.plans import inbox as inbox_jobs
 from settlekit.plans import ledger as ledger_jobs
 from settlekit.plans import ledger_sql, reports_sql, tables_sql
 from settlekit.plans import reports as report_jobs
 from settlekit.plans import tables as table_jobs
 
-SQL_MODULES = [ledger_sql, reports_sql, tables_sql]
-JOB_MODULES = [ledger_jobs, report_jobs, table_jobs, costing_jobs, inbox_jobs]
+SQL_MODULES = [ledger_sql, reports_sql, tables_sql, history_sql]
+JOB_MODULES = [ledger_jobs, report_jobs, table_jobs, costing_jobs, inbox_jobs, history_jobs]
 
 
 def _pairs():

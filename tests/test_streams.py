@@ -9,6 +9,7 @@ from decimal import Decimal as D
 from settlekit.operators.dedup import dedup_collections
 from settlekit.operators.ledger import collection_rollup
 from settlekit.operators.returns import register_returns
+from settlekit.plans import streams
 from settlekit.schemas import COLLECTION_SCHEMA
 from settlekit.streaming import stateful as S
 
@@ -63,3 +64,13 @@ def test_payout_stream_restart(spark):
     everything = spark.createDataFrame([r for b in batches for r in b], COLLECTION_SCHEMA)
     want = sorted(tuple(r) for r in collection_rollup(dedup_collections(everything)).select(*cols).collect())
     assert got == want
+
+
+def test_streams_read_single_files_and_folders_of_parts(spark, small_dir, tmp_path):
+    """Tables written by Spark are folders; both forms give the batch result."""
+    for name in ("return_scans", "payouts", "feed_files", "feed_rows", "run_snapshots"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    for job in (streams.stream_return_scans, streams.stream_payout_rollup):
+        assert rows(job(spark, str(tmp_path))) == rows(job(spark, small_dir)) != []
+    assert rows(streams.stream_inbox_ingest(spark, str(tmp_path))) == rows(streams.stream_inbox_ingest(spark, small_dir))

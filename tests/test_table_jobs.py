@@ -11,7 +11,7 @@ from settlekit.functions.amounts import numeric_order_id
 from settlekit.operators.ranking import global_position, group_position
 from settlekit.operators.reports import rate_pct
 from settlekit.plans import history, reports, tables
-from settlekit.sinks import writers
+from settlekit.sinks import catalog, writers
 
 
 def test_positions_are_gapless_over_many_partitions(spark):
@@ -75,3 +75,23 @@ def test_history_counts_every_order_once(spark, small_dir, settled):
     assert total[0] == ids == history.monthly_profit(spark, small_dir).agg(F.sum("orders")).first()[0]
     products = history.product_profit(spark, small_dir).agg(F.sum("sales"), F.sum("net_profit")).first()
     assert products[0] == pytest.approx(total[1]) and products[1] == pytest.approx(total[2])
+
+
+def test_snapshots_are_replaced_and_dropped_by_partition(spark, tmp_path):
+    table = "catalog_test_orders"
+    rows = lambda *r: spark.createDataFrame(r, "snapshot_id long, order_id string")
+    stored = lambda: sorted(tuple(r) for r in spark.table(table).select("snapshot_id", "order_id").collect())
+    catalog.create_snapshot_table(rows((1, "a")), table, str(tmp_path))
+    try:
+        catalog.store_snapshots(rows((1, "a"), (2, "b"), (3, "c")), table)
+        others = {p: p.stat().st_mtime_ns for p in tmp_path.glob("snapshot_id=[13]/*.parquet")}
+        catalog.store_snapshots(rows((2, "d")), table)
+        assert stored() == [(1, "a"), (2, "d"), (3, "c")]
+        for missing in (2, 2, 99):
+            catalog.drop_snapshot(spark, [table], missing)
+        assert stored() == [(1, "a"), (3, "c")]
+        assert others == {p: p.stat().st_mtime_ns for p in others}
+        catalog.store_snapshots(rows((2, "e")), table)
+        assert stored() == [(1, "a"), (2, "e"), (3, "c")]
+    finally:
+        spark.sql(f"DROP TABLE {table}")
