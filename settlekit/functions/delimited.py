@@ -30,9 +30,18 @@ def split_cells(line: Column, separator: str = ",") -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(pattern), F.lit(0)), cell)
 
 
-def separator_of(text: Column) -> Column:
-    """The separator that a text uses most outside quotes, a comma when it uses none."""
+def separator_uses(text: Column) -> list[Column]:
+    """How often a text uses each separator outside quotes."""
     bare = F.regexp_replace(text, '"[^"]*+"', "")
-    uses = [(F.length(bare) - F.length(F.replace(bare, F.lit(s), F.lit("")))).alias("n") for s in SEPARATORS]
-    most = F.array_max(F.array(*[F.struct(n, F.lit(-i).alias("i")) for i, n in enumerate(uses)]))
+    return [F.length(bare) - F.length(F.replace(bare, F.lit(s), F.lit(""))) for s in SEPARATORS]
+
+
+def most_used(uses: list[Column]) -> Column:
+    """The separator with the greatest count, a comma when all are 0; the first of equal ones."""
+    most = F.array_max(F.array(*[F.struct(n.alias("n"), F.lit(-i).alias("i")) for i, n in enumerate(uses)]))
     return F.element_at(F.array(*map(F.lit, SEPARATORS)), 1 - most["i"])
+
+
+def separator_of(text: Column) -> Column:
+    """The separator that a text uses most outside quotes, a comma when it uses none."""
+    return most_used(separator_uses(text))

@@ -20,14 +20,17 @@ from settlekit.schemas import MONEY, ORDER_KEY, RATE
 SEED_PLATFORMS = ("Ilasouq", "Noon", "Trendyol", "Amazon")
 
 
-def attach_country(orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Country by account name only (newest account row per name); 'SA' when missing or blank."""
+def with_country(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Orders with the country of their account, by account name only (newest account row per name); 'SA' when missing or blank."""
     by_name = accounts.groupBy("account_name").agg(F.max_by("country", "account_id").alias("acct_country"))
-    j = orders.select(*ORDER_KEY, "account_name").join(by_name, "account_name", "left")
-    country = F.when(F.coalesce(strip_ws("acct_country"), F.lit("")) != "", F.col("acct_country")).otherwise(
-        F.lit("SA")
-    )
-    return j.select(*ORDER_KEY, "account_name", country.alias("country"))
+    known = F.coalesce(strip_ws("acct_country"), F.lit("")) != ""
+    found = orders.join(by_name, "account_name", "left").withColumn("country", F.when(known, F.col("acct_country")).otherwise("SA"))
+    return found.select(*dict.fromkeys([*orders.columns, "country"]))
+
+
+def attach_country(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The country of every order."""
+    return with_country(orders, accounts).select(*ORDER_KEY, "account_name", "country")
 
 
 def apply_platform_rates(orders: DataFrame, platforms: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def cost_by_sku(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def apply_sku_costs(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Orders whose JSON items name catalogue SKUs take those items' cost."""
+    found = cost_by_sku(orders, catalogue).where("matched_items > 0").select("seq", "sku_cost")
+    cost = F.coalesce("sku_cost", "cost").cast(MONEY)
+    return orders.join(found, "seq", "left").withColumn("cost", cost).select(*orders.columns)
+
+
 def catalogue_names(catalogue: DataFrame) -> DataFrame:
     """Name-level catalogue: trimmed non-blank names, first position and last cost per name."""
     named = catalogue.select(strip_ws("product_name").alias("cat_name"), "cost", "first_seq").filter(

@@ -169,7 +169,7 @@ def clean_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_item_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct Amazon line titles, cleaned, with whether they name a product."""
     files, rows = _inbox(spark, tables_dir)
-    ctx = N.resolve(I.file_context(files, rows).filter(F.col("order_feed") == "Amazon"), {"title": N.AMAZON_FIELDS["title"]})
+    ctx = N.resolve(I.file_context(files, rows).filter(F.col("order_feed") == "Amazon"), {"title": N.ORDER_HEADERS["Amazon"]["title"]})
     lines = I.data_rows(ctx, rows).filter(F.col("pos_title").isNotNull())
     values = lines.select(F.get(F.col("cells"), F.col("pos_title")).alias("value")).filter(F.col("value").isNotNull()).distinct()
     title = N.clean_item_title(F.col("value"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.operators import snapshots as S
-from settlekit.operators.costing import apply_recost, recost_orders
+from settlekit.operators.accounts import with_country
+from settlekit.operators.costing import apply_recost, apply_sku_costs, recost_orders
 from settlekit.operators.dedup import dedup_collections, dedup_orders, upsert_costs
 from settlekit.operators.ledger import reconcile
 from settlekit.plans.base import persisted, registered_scans
@@ -32,10 +33,11 @@ def weekly_settlement_run(spark: SparkSession, tables_dir: str, out_dir: str | N
     snapshots = persisted(S.open_snapshot(runs, as_of))
     new_id = snapshots.select(F.max("snapshot_id")).scalar()
     box = ingest_inbox_frames(files, rows, new_id, as_of, f"{base}/file-numbers")
-    orders = persisted(dedup_orders(box.orders))
     collections = persisted(dedup_collections(box.collections))
     costs = read_table(spark, tables_dir, "cost_entries").unionByName(box.costs)
     catalogue = persisted(upsert_costs(costs))
+    orders = with_country(dedup_orders(box.orders), read_table(spark, tables_dir, "seller_accounts"))
+    orders = persisted(apply_sku_costs(orders, catalogue))
     recosted = apply_recost(orders, recost_orders(orders, catalogue))
     led = persisted(reconcile(recosted, collections, registered_scans(spark, tables_dir)))
     W.write_dataset(snapshots, f"{base}/snapshots")

@@ -86,6 +86,121 @@ def has_but_not(word: str, excluded: str) -> Rule:
     return lambda h: h.contains(word) & ~h.contains(excluded)
 
 
+# How each order feed names its columns: a field is the leftmost header that the first fitting rule accepts.
+ORDER_HEADERS: dict[str, dict[str, list[Rule]]] = {
+    "Noon": {
+        "id": [eq("order_nr")],
+        "date": [eq("order_received_at"), has("date")],
+        "item": [eq("title"), eq("title_ar")],
+        "qty": [eq("quantity")],
+        "price": [lambda h: h.contains("total_price") | (h == "price")],
+    },
+    "Trendyol": {
+        "id": [has("order number")],
+        "date": [has("order date")],
+        "credit": [eq("credit")],
+        "type": [has("transaction type")],
+        "item": [eq("product name"), has_all("product", "name"), eq("storefront")],
+        "qty": [has("quantity", "qty")],
+        "gross": [has("sales amount", "gross amount", "selling price")],
+        "commission": [has("comm", "deduction", "fee", "kesinti", "عمولة")],
+        "shipping": [has("shipping", "cargo", "kargo", "delivery", "شحن")],
+    },
+    "Amazon": {
+        "id": [has("رقم الطلب")],
+        "date": [has("التاريخ")],
+        "type": [has("نوع المعاملة")],
+        "product": [has("رسوم المنتج")],
+        "other": [has("أخرى")],
+        "fee": [has("رسوم أمازون")],
+        "total": [has("الإجمالي")],
+        "sku": [has("sku")],
+        "title": [has("description", "title", "وصف", "اسم")],
+    },
+    "Ilasouq Orders": {
+        "id": [eq("رقم الطلب")],
+        "date": [eq("تاريخ الطلب")],
+        "price": [eq("إجمالي الطلب")],
+        "shipping_cost": [eq("تكلفة الشحن")],
+        "shipping_like": [has("shipping", "cargo", "delivery", "شحن", "توصيل")],
+        "tax": [eq("الضريبة")],
+        "status": [eq("حالة الطلب")],
+        "url": [has("رابط")],
+        "json": [eq("skus_json")],
+        "names": [eq("اسماء المنتجات مع sku")],
+        "payment": [has("طريقة الدفع", "payment method")],
+        "cod": [has("cod", "دفع عند الاستلام")],
+        "gateway": [lambda h: has("fee", "commission", "mada", "visa", "رسوم الدفع", "عمولة")(h) & ~h.contains("الاستلام")],
+        "branch": [eq("الفرع")],
+        "city": [eq("المدينة")],
+        "carrier": [has("شركة الشحن")],
+        "tracking": [has("بوليصة", "tracking")],
+        "discount": [has("خصم", "discount")],
+        "coupon_name": [has("اسم الكوبون")],
+        "coupon_code": [has("رمز الكوبون")],
+        "utm": [has("utm_source", "مصدر")],
+    },
+    "Website": {
+        "id": [has("order id", "order_id", "رقم الطلب", "order number")],
+        "date": [has("order date", "date", "تاريخ")],
+        "price": [has("order total", "total", "price", "إجمالي", "المبلغ", "amount")],
+        "cost": [has("cost", "تكلفة")],
+        "shipping": [has("shipping", "شحن")],
+        "tax": [has("tax", "ضريبة")],
+        "items": [has("items", "products", "المنتجات")],
+        "payment": [has("payment", "طريقة الدفع")],
+        "status": [has("status", "حالة")],
+    },
+}
+
+# The same for payout statements.
+PAYOUT_HEADERS: dict[str, dict[str, list[Rule]]] = {
+    "Tabby": {
+        "id": [has("order number")],
+        "gross": [has("order amount")],
+        "fee": [has("total deduction", "total fee")],
+        "net": [has("transferred amount", "transfer amount")],
+        "date": [has("transfer date")],
+        "type": [eq("type")],
+    },
+    "SMSA": {
+        "id": [has("ref no", "ref_no")],
+        "gross": [has("cod amount")],
+        "fee": [has("cod charge")],
+        "date": [has("payment date")],
+    },
+    "Ilasouq": {
+        "id": [has("رقم الطلب")],
+        "net": [has("بعد الضريبة", "المستحق")],
+        "total": [has("إجمالي الطلب")],
+        "gateway": [has("fee", "commission", "mada", "visa", "رسوم الدفع", "عمولة")],
+        "date": [has_but_not("تاريخ", "الطلب"), has("تاريخ الطلب")],
+    },
+    "Noon": {"id": [eq("order_nr"), has("order_nr", "order nr")], "amount": [has("payment", "amount")], "date": [has("date")]},
+    "Trendyol": {
+        "id": [has("order number")],
+        "net": [eq("credit")],
+        "date": [has("payment date", "settlement date")],
+        "type": [has("transaction type", "type")],
+    },
+    "Amazon": {"id": [has("رقم الطلب")], "total": [has("الإجمالي")], "date": [has("التاريخ")]},
+    "Tamara": {
+        "id": [has("merchant order id")],
+        "gross": [has("order amount", "مبلغ الطلب")],
+        "net": [has("total payable to merchant", "إجمالي المستحق")],
+        "fee": [has("total fees", "إجمالي الرسوم")],
+        "vat": [has("vat collected", "ضريبة")],
+        "date": [has("event date", "transaction date", "تاريخ")],
+        "event": [has("event", "الحدث")],
+    },
+    "Website": {
+        "id": [has("order id", "رقم الطلب", "order_id")],
+        "amount": [has("total", "إجمالي", "المبلغ", "amount")],
+        "date": [has("date", "تاريخ")],
+    },
+}
+
+
 def position_of(headers: Column, groups: list[Rule]) -> Column:
     """0-based index of the leftmost header matching the first group that matches any header."""
     found = []
@@ -129,14 +244,7 @@ def _int_text(text: Column) -> Column:
 
 
 def noon_orders(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    fields = {
-        "id": [eq("order_nr")],
-        "date": [eq("order_received_at"), has("date")],
-        "item": [eq("title"), eq("title_ar")],
-        "qty": [eq("quantity")],
-        "price": [lambda h: h.contains("total_price") | (h == "price")],
-    }
-    r = _feed_rows(files, rows, "order_feed", "Noon", fields, context).filter(F.col("pos_id").isNotNull())
+    r = _feed_rows(files, rows, "order_feed", "Noon", ORDER_HEADERS["Noon"], context).filter(F.col("pos_id").isNotNull())
     raw_id = cell("id")
     date_cell = cell("date")
     embedded = F.regexp_extract(raw_id, r"\d{4}-\d{2}-\d{2}", 0)
@@ -161,18 +269,7 @@ def noon_orders(files: DataFrame, rows: DataFrame, context: DataFrame | None = N
 
 
 def trendyol_orders(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    fields = {
-        "id": [has("order number")],
-        "date": [has("order date")],
-        "credit": [eq("credit")],
-        "type": [has("transaction type")],
-        "item": [eq("product name"), has_all("product", "name"), eq("storefront")],
-        "qty": [has("quantity", "qty")],
-        "gross": [has("sales amount", "gross amount", "selling price")],
-        "commission": [has("comm", "deduction", "fee", "kesinti", "عمولة")],
-        "shipping": [has("shipping", "cargo", "kargo", "delivery", "شحن")],
-    }
-    r = _feed_rows(files, rows, "order_feed", "Trendyol", fields, context)
+    r = _feed_rows(files, rows, "order_feed", "Trendyol", ORDER_HEADERS["Trendyol"], context)
     type_ok = F.col("pos_type").isNull() | strip_ws(cell("type")).isin("Sale", "Refund", "Return")
     raw_id = strip_ws(cell("id"))
     is_int = raw_id.rlike(r"^[+-]?[0-9]+(\.0+)?$")
@@ -234,22 +331,9 @@ def keep_item_title(title: Column) -> Column:
     return (F.length(title) > 3) & ~stop
 
 
-AMAZON_FIELDS = {
-    "id": [has("رقم الطلب")],
-    "date": [has("التاريخ")],
-    "type": [has("نوع المعاملة")],
-    "product": [has("رسوم المنتج")],
-    "other": [has("أخرى")],
-    "fee": [has("رسوم أمازون")],
-    "total": [has("الإجمالي")],
-    "sku": [has("sku")],
-    "title": [has("description", "title", "وصف", "اسم")],
-}
-
-
 def amazon_orders(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """Amazon transaction lines folded into one order row per file and order id."""
-    r = _feed_rows(files, rows, "order_feed", "Amazon", AMAZON_FIELDS, context)
+    r = _feed_rows(files, rows, "order_feed", "Amazon", ORDER_HEADERS["Amazon"], context)
     kind = cell("type")
     product = clean_amounts(cell("product"))
     other = clean_amounts(cell("other"))
@@ -340,15 +424,7 @@ def _collections(r: DataFrame, platform: str, order_id: Column, original: Column
 
 
 def tabby_collections(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    fields = {
-        "id": [has("order number")],
-        "gross": [has("order amount")],
-        "fee": [has("total deduction", "total fee")],
-        "net": [has("transferred amount", "transfer amount")],
-        "date": [has("transfer date")],
-        "type": [eq("type")],
-    }
-    r = _feed_rows(files, rows, "settlement_feed", "Tabby", fields, context)
+    r = _feed_rows(files, rows, "settlement_feed", "Tabby", PAYOUT_HEADERS["Tabby"], context)
     net = clean_amounts(cell("net"))
     out = _collections(
         r,
@@ -364,13 +440,7 @@ def tabby_collections(files: DataFrame, rows: DataFrame, context: DataFrame | No
 
 
 def smsa_collections(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    fields = {
-        "id": [has("ref no", "ref_no")],
-        "gross": [has("cod amount")],
-        "fee": [has("cod charge")],
-        "date": [has("payment date")],
-    }
-    r = _feed_rows(files, rows, "settlement_feed", "SMSA", fields, context)
+    r = _feed_rows(files, rows, "settlement_feed", "SMSA", PAYOUT_HEADERS["SMSA"], context)
     gross = clean_amounts(cell("gross"))
     fee = clean_amounts(cell("fee"))
     out = _collections(
@@ -387,14 +457,7 @@ def smsa_collections(files: DataFrame, rows: DataFrame, context: DataFrame | Non
 
 
 def salla_collections(files: DataFrame, rows: DataFrame, as_of, context: DataFrame | None = None) -> DataFrame:
-    fields = {
-        "id": [has("رقم الطلب")],
-        "net": [has("بعد الضريبة", "المستحق")],
-        "total": [has("إجمالي الطلب")],
-        "gateway": [has("fee", "commission", "mada", "visa", "رسوم الدفع", "عمولة")],
-        "date": [has_but_not("تاريخ", "الطلب"), has("تاريخ الطلب")],
-    }
-    r = _feed_rows(files, rows, "settlement_feed", "Ilasouq", fields, context)
+    r = _feed_rows(files, rows, "settlement_feed", "Ilasouq", PAYOUT_HEADERS["Ilasouq"], context)
     has_net = F.col("pos_net").isNotNull()
     net = clean_amounts(cell("net"))
     total = clean_amounts(cell("total"))
@@ -410,8 +473,7 @@ def salla_collections(files: DataFrame, rows: DataFrame, as_of, context: DataFra
 
 
 def noon_collections(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    fields = {"id": [eq("order_nr"), has("order_nr", "order nr")], "amount": [has("payment", "amount")], "date": [has("date")]}
-    r = _feed_rows(files, rows, "settlement_feed", "Noon", fields, context)
+    r = _feed_rows(files, rows, "settlement_feed", "Noon", PAYOUT_HEADERS["Noon"], context)
     amount = clean_amounts(cell("amount"))
     out = _collections(
         r,
@@ -427,13 +489,7 @@ def noon_collections(files: DataFrame, rows: DataFrame, context: DataFrame | Non
 
 
 def trendyol_collections(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    fields = {
-        "id": [has("order number")],
-        "net": [eq("credit")],
-        "date": [has("payment date", "settlement date")],
-        "type": [has("transaction type", "type")],
-    }
-    r = _feed_rows(files, rows, "settlement_feed", "Trendyol", fields, context).filter(strip_ws(cell("id")) != "")
+    r = _feed_rows(files, rows, "settlement_feed", "Trendyol", PAYOUT_HEADERS["Trendyol"], context).filter(strip_ws(cell("id")) != "")
     net = clean_amounts(cell("net"))
     kind = F.lower(strip_ws(cell("type")))
     out = _collections(
@@ -469,8 +525,7 @@ def amazon_payout_lines(files: DataFrame, rows: DataFrame, context: DataFrame |
         .withColumnRenamed("stmt_header", "header_row")
         .withColumnRenamed("stmt_headers", "headers")
     )
-    fields = {"id": [has("رقم الطلب")], "total": [has("الإجمالي")], "date": [has("التاريخ")]}
-    r = data_rows(resolve(ctx, fields), rows)
+    r = data_rows(resolve(ctx, PAYOUT_HEADERS["Amazon"]), rows)
     return r.select(
         "file_id",
         "row_no",
@@ -505,16 +560,7 @@ def amazon_collections(files: DataFrame, rows: DataFrame, context: DataFrame | N
 
 
 def tamara_collections(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    fields = {
-        "id": [has("merchant order id")],
-        "gross": [has("order amount", "مبلغ الطلب")],
-        "net": [has("total payable to merchant", "إجمالي المستحق")],
-        "fee": [has("total fees", "إجمالي الرسوم")],
-        "vat": [has("vat collected", "ضريبة")],
-        "date": [has("event date", "transaction date", "تاريخ")],
-        "event": [has("event", "الحدث")],
-    }
-    r = _feed_rows(files, rows, "settlement_feed", "Tamara", fields, context).filter(
+    r = _feed_rows(files, rows, "settlement_feed", "Tamara", PAYOUT_HEADERS["Tamara"], context).filter(
         F.col("pos_id").isNotNull() & F.col("pos_net").isNotNull()
     )
     net = clean_amounts(cell("net"))
@@ -533,12 +579,7 @@ def tamara_collections(files: DataFrame, rows: DataFrame, context: DataFrame | N
 
 
 def website_collections(files: DataFrame, rows: DataFrame, as_of, context: DataFrame | None = None) -> DataFrame:
-    fields = {
-        "id": [has("order id", "رقم الطلب", "order_id")],
-        "amount": [has("total", "إجمالي", "المبلغ", "amount")],
-        "date": [has("date", "تاريخ")],
-    }
-    r = _feed_rows(files, rows, "settlement_feed", "Website", fields, context).filter(
+    r = _feed_rows(files, rows, "settlement_feed", "Website", PAYOUT_HEADERS["Website"], context).filter(
         F.col("pos_id").isNotNull() & F.col("pos_amount").isNotNull()
     )
     amount = clean_amounts(cell("amount"))
@@ -562,30 +603,7 @@ def unwrap_branch(col: Column) -> Column:
 
 def salla_orders(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """Storefront order exports: totals, COD and gateway fees, shipping, tax, items and order details."""
-    fields = {
-        "id": [eq("رقم الطلب")],
-        "date": [eq("تاريخ الطلب")],
-        "price": [eq("إجمالي الطلب")],
-        "shipping_cost": [eq("تكلفة الشحن")],
-        "shipping_like": [has("shipping", "cargo", "delivery", "شحن", "توصيل")],
-        "tax": [eq("الضريبة")],
-        "status": [eq("حالة الطلب")],
-        "url": [has("رابط")],
-        "json": [eq("skus_json")],
-        "names": [eq("اسماء المنتجات مع sku")],
-        "payment": [has("طريقة الدفع", "payment method")],
-        "cod": [has("cod", "دفع عند الاستلام")],
-        "gateway": [lambda h: has("fee", "commission", "mada", "visa", "رسوم الدفع", "عمولة")(h) & ~h.contains("الاستلام")],
-        "branch": [eq("الفرع")],
-        "city": [eq("المدينة")],
-        "carrier": [has("شركة الشحن")],
-        "tracking": [has("بوليصة", "tracking")],
-        "discount": [has("خصم", "discount")],
-        "coupon_name": [has("اسم الكوبون")],
-        "coupon_code": [has("رمز الكوبون")],
-        "utm": [has("utm_source", "مصدر")],
-    }
-    r = _feed_rows(files, rows, "order_feed", "Ilasouq Orders", fields, context)
+    r = _feed_rows(files, rows, "order_feed", "Ilasouq Orders", ORDER_HEADERS["Ilasouq Orders"], context)
     order_id = strip_ws(cell("id"))
     like = strip_ws(cell("shipping_like"))
     like_num = F.translate(F.regexp_replace(like, ",|SAR|ر\\.س|\"|=", ""), ARABIC_DIGITS, ASCII_DIGITS)
@@ -629,18 +647,7 @@ def salla_orders(files: DataFrame, rows: DataFrame, context: DataFrame | None =
 
 def website_orders(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """Own-store order exports by the fallback aliases: id, date, price, cost, shipping, tax, items, payment."""
-    fields = {
-        "id": [has("order id", "order_id", "رقم الطلب", "order number")],
-        "date": [has("order date", "date", "تاريخ")],
-        "price": [has("order total", "total", "price", "إجمالي", "المبلغ", "amount")],
-        "cost": [has("cost", "تكلفة")],
-        "shipping": [has("shipping", "شحن")],
-        "tax": [has("tax", "ضريبة")],
-        "items": [has("items", "products", "المنتجات")],
-        "payment": [has("payment", "طريقة الدفع")],
-        "status": [has("status", "حالة")],
-    }
-    r = _feed_rows(files, rows, "order_feed", "Website", fields, context).filter(F.col("pos_id").isNotNull())
+    r = _feed_rows(files, rows, "order_feed", "Website", ORDER_HEADERS["Website"], context).filter(F.col("pos_id").isNotNull())
     order_id = strip_ws(cell("id"))
     payment = strip_ws(cell("payment"))
     return r.filter(~is_missing_marker(order_id) | (F.lower(order_id) == "none")).select(

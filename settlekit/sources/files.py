@@ -15,10 +15,10 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlekit.functions.delimited import SEPARATORS, separator_of, split_cells, split_lines
+from settlekit.functions.delimited import SEPARATORS, most_used, separator_of, separator_uses, split_cells, split_lines
 from settlekit.sources.inbox import file_extension
 
 # The upper 128 bytes as Latin-1 and as Windows-1256 characters.
@@ -53,10 +53,15 @@ def read_delimited(files: DataFrame) -> DataFrame:
     texts = _named(files, "csv", "txt").select("file_id", F.is_valid_utf8(raw).alias("utf8"), F.when(F.is_valid_utf8(raw), raw).otherwise(arabic).alias("text"))
     texts = texts.select("file_id", "utf8", F.regexp_replace("text", "^﻿", "").alias("text"))
     lines = texts.select("file_id", "utf8", separator_of(F.col("text")).alias("separator"), F.posexplode_outer(split_lines(F.col("text"))).alias("row_no", "line"))
+    return _with_cells(lines.repartition("file_id", "row_no"))
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    """Lines of files with known separators, split into cells; a null line stands for an empty file."""
     cells: Column = F.when(F.col("line") == "", F.array().cast("array<string>"))
     for separator in SEPARATORS:
         cells = cells.when(F.col("separator") == separator, split_cells(F.col("line"), separator))
-    return lines.repartition("file_id", "row_no").select(
+    return lines.select(
         "file_id",
         "row_no",
         cells.alias("cells"),
@@ -66,6 +71,61 @@ def read_delimited(files: DataFrame) -> DataFrame:
     )
 
 
+def read_delimited_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows as :func:`read_delimited` for the files under ``folder``, each read by many tasks.
+
+    Spark reads a file in ranges of bytes. A line break ends a line only where an even number of
+    quotes comes before it, so each range counts its quotes, and a running sum over the ranges of
+    a file tells every range whether it begins inside quotes and with which line. Lines end in LF
+    or CRLF. Only a cell that holds line breaks itself is put together from several pieces.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    listed = _named(listed.select(F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_name").alias("file_name")), "csv", "txt")
+    pieces = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    pieces = pieces.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
+        "value",
+    )
+    pieces = _named(pieces, "csv", "txt").drop("file_name")
+    quotes = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))).cast("long")
+    before = Window.partitionBy("file_id", "start").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("quotes", quotes).withColumn("seen", F.coalesce(F.sum("quotes").over(before), F.lit(0)))
+    pieces = pieces.withColumn("even", (F.col("seen") % 2 == 0).cast("int"))
+
+    ranges = pieces.groupBy("file_id", "start").agg(
+        F.sum("quotes").alias("quotes"), F.sum("even").alias("evens"), F.count("*").alias("n"), F.bool_and(F.is_valid_utf8("value")).alias("utf8")
+    )
+    earlier = Window.partitionBy("file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    begun = F.when(F.col("inside") == 0, F.col("evens")).otherwise(F.col("n") - F.col("evens"))
+    ranges = ranges.withColumn("begun", begun).select(
+        "file_id",
+        "start",
+        "inside",
+        F.coalesce(F.sum("begun").over(earlier), F.lit(0)).alias("first"),
+        F.min("utf8").over(Window.partitionBy("file_id")).alias("utf8"),
+    )
+    placed = pieces.join(ranges, ["file_id", "start"]).withColumn("begins", (F.col("even") != F.col("inside")).cast("int"))
+    so_far = Window.partitionBy("file_id", "start").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.withColumn("row_no", (F.col("first") + F.sum("begins").over(so_far) - 1).cast("int"))
+    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "at", "value"))), lambda p: p["value"]), "\n")
+    lines = placed.groupBy("file_id", "row_no", "utf8").agg(whole.alias("raw"))
+    arabic = F.translate(F.decode(F.col("raw").cast("binary"), "ISO-8859-1"), _LATIN_1, _WINDOWS_1256)
+    text = F.regexp_replace(F.when(F.col("utf8"), F.col("raw")).otherwise(arabic), "\r$", "")
+    lines = lines.select("file_id", "row_no", "utf8", F.when(F.col("row_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text).alias("line"))
+
+    uses = lines.groupBy("file_id").agg(*[F.sum(n).alias(f"uses_{i}") for i, n in enumerate(separator_uses(F.col("line")))])
+    separators = uses.select("file_id", most_used([F.col(f"uses_{i}") for i in range(len(SEPARATORS))]).alias("separator"))
+    found = lines.join(separators, "file_id")
+    empty = listed.join(separators, "file_id", "left_anti").select(
+        "file_id", F.lit(None).cast("int").alias("row_no"), F.lit(True).alias("utf8"), F.lit(None).cast("string").alias("line"), F.lit(",").alias("separator")
+    )
+    return _with_cells(found.unionByName(empty))
+
+
 def _text(node: ElementTree.Element | None) -> str:
     return "" if node is None else "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
 

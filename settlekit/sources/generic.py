@@ -10,6 +10,7 @@ join against the alias lists is needed.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from settlekit.functions.amounts import clean_amounts
 from settlekit.functions.dates import clean_dates
 from settlekit.functions.text import clean_header_strict, strip_ws
 from settlekit.schemas import MONEY
+from settlekit.sources.feeds import ORDER_HEADERS, PAYOUT_HEADERS, position_of
 from settlekit.sources.inbox import file_context, file_manifest, repair_wrapped_lines
 
 # Column aliases per marketplace profile, in matching order (profile names as the loader knows them).
@@ -184,19 +186,33 @@ def generic_collections(files: DataFrame, rows: DataFrame, week: int | Column, y
     ).filter(F.col("order_id").isNotNull())
 
 
+def _live_positions(context: DataFrame, feed_col: str, headers_of: dict) -> DataFrame:
+    """Per file and field of its live feed: the position of the leftmost header that a keyword rule accepts."""
+    headers = F.coalesce(F.col("headers"), F.array().cast("array<string>"))
+    entry = lambda field, rules: F.struct(F.lit(field).alias("field"), position_of(headers, rules).cast("int").alias("position"))
+    by_feed = [F.when(F.col(feed_col) == feed, F.array(*[entry(*f) for f in fields.items()])) for feed, fields in headers_of.items()]
+    return context.select("file_id", F.col(feed_col).alias("layout"), "headers", F.explode(F.coalesce(*by_feed)).alias("e"))
+
+
 def resolve_columns(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    """Per file and canonical field: the profile, the resolved header position and its header text."""
+    """Where every file has each canonical field, by each loader that may read it.
+
+    ``loader`` is orders or collections for live feeds, which go by keywords, and profile for the
+    alias profiles; ``layout`` is the feed or profile. A field that a file lacks has no position.
+    """
     fields = tuple(dict.fromkeys(ORDER_FIELDS + COLLECTION_FIELDS))
-    ctx = profile_positions(context if context is not None else file_context(files, rows), fields)
+    ctx = context if context is not None else file_context(files, rows)
     entries = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"pos_{f}").cast("int").alias("position")) for f in fields])
-    out = ctx.select("file_id", "profile", "headers", F.explode(entries).alias("e"))
-    return out.select(
-        "file_id",
-        "profile",
-        F.col("e.field").alias("field"),
-        F.col("e.position").alias("position"),
-        F.get(F.col("headers"), F.col("e.position")).alias("header"),
-    )
+    found = {
+        "profile": profile_positions(ctx, fields).select("file_id", F.col("profile").alias("layout"), "headers", F.explode(entries).alias("e")),
+        "orders": _live_positions(ctx, "order_feed", ORDER_HEADERS),
+        "collections": _live_positions(ctx, "settlement_feed", PAYOUT_HEADERS),
+    }
+    parts = [
+        df.select("file_id", F.lit(loader).alias("loader"), "layout", "e.field", "e.position", F.get("headers", F.col("e.position")).alias("header"))
+        for loader, df in found.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def validate_files(files: DataFrame, rows: DataFrame, context: DataFrame | None = None) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import zipfile
 
+from pyspark.sql import functions as F
+
 from settlekit.plans import inbox as jobs
-from settlekit.sources.files import read_delimited, read_workbooks
+from settlekit.sources.files import export_files, read_delimited, read_delimited_folder, read_workbooks
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -46,6 +49,29 @@ def test_delimited_cells(spark):
     }
 
 
+def test_files_read_in_ranges(spark, tmp_path):
+    """Made-up files, cut into ranges of a few hundred bytes, equal the same files read whole."""
+    rng = random.Random(5)
+    cells = ["", "7", "عود", 'say ""oud""', "two\nlines", "\r\n\r\n,", "; | ;", "a longer text in a cell"]
+    for n, (separator, end, encoding) in enumerate([(",", "\n", "utf-8-sig"), (";", "\r\n", "cp1256"), ("\t", "\n", "utf-8")]):
+        line = lambda: separator.join(f'"{c}"' if rng.random() < 0.9 else "x" for c in rng.choices(cells, k=rng.randint(1, 5)))
+        lines = [line() if rng.random() < 0.9 else "" for _ in range(400)]
+        (tmp_path / f"{n}.csv").write_bytes((end.join(lines) + rng.choice(["", end])).encode(encoding))
+    (tmp_path / "empty.txt").write_bytes(b"")
+    (tmp_path / "~$1.csv").write_bytes(b"1,2")
+    sizes = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        ranges = spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+        rows = [sorted(map(str, t.withColumn("file_id", F.regexp_extract("file_id", "[^/]*$", 0)).collect())) for t in (read_delimited_folder(spark, str(tmp_path)), read_delimited(export_files(spark, str(tmp_path))))]
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+    assert ranges > 20 and len(rows[0]) > 1000
+    assert rows[0] == rows[1]
+
+
 def _workbook(sheet: str) -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as parts:
