@@ -52,7 +52,9 @@ def read_delimited(files: DataFrame) -> DataFrame:
     arabic = F.translate(F.decode("content", "ISO-8859-1"), _LATIN_1, _WINDOWS_1256)
     texts = _named(files, "csv", "txt").select("file_id", F.is_valid_utf8(raw).alias("utf8"), F.when(F.is_valid_utf8(raw), raw).otherwise(arabic).alias("text"))
     texts = texts.select("file_id", "utf8", F.regexp_replace("text", "^﻿", "").alias("text"))
-    lines = texts.select("file_id", "utf8", separator_of(F.col("text")).alias("separator"), F.posexplode_outer(split_lines(F.col("text"))).alias("row_no", "line"))
+    # A column beside an explode is computed once a line, so the separator of the whole text comes first.
+    texts = texts.withColumn("separator", separator_of(F.col("text")))
+    lines = texts.select("file_id", "utf8", "separator", F.posexplode_outer(split_lines(F.col("text"))).alias("row_no", "line"))
     return _with_cells(lines.repartition("file_id", "row_no"))
 
 

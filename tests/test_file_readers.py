@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import time
 import zipfile
 
 from pyspark.sql import functions as F
@@ -49,6 +50,15 @@ def test_delimited_cells(spark):
     }
 
 
+def test_long_files_take_time_in_proportion(spark):
+    """A made-up file of 100,000 lines: work on the whole text is done once, not once a line."""
+    text = "id;note\n" + "".join(f'{n};"a, b"\n' for n in range(1, 100_000))
+    begun = time.monotonic()
+    got = read_delimited(spark.createDataFrame([(1, "a.csv", text.encode())], "file_id long, file_name string, content binary"))
+    assert got.where("separator = ';' AND size(cells) = 2").agg(F.count("*"), F.max("row_no")).first() == (100_000, 99_999)
+    assert time.monotonic() - begun < 60
+
+
 def test_files_read_in_ranges(spark, tmp_path):
     """Made-up files, cut into ranges of a few hundred bytes, equal the same files read whole."""
     rng = random.Random(5)
