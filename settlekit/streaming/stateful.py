@@ -1,10 +1,10 @@
 """Restartable streams: warehouse return scans and running per-order payout totals.
 
-Both keep per-key state in Spark's checkpointed state store
-(``applyInPandasWithState``) and emit the key's current row whenever it
-changes. The sink writes each micro-batch to its own folder named by batch
-id, overwriting on replay, so a restart from the checkpoint never counts a
-row twice; the current table is the latest row per key across batches.
+Scans keep per-id state in Spark's state store. A batch of payouts is settled as a
+whole by Spark's joins and aggregations, against what earlier batches left, and written to folders of its own named by batch id.
+Those folders are the streams' state. A replayed batch sees only the folders of
+earlier batches and overwrites its own, so a restart from the checkpoint never
+counts a row twice; the current table is the latest row per key across batches.
 """
 
 from __future__ import annotations
@@ -20,8 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from settlekit.functions.text import strip_ws
+from settlekit.operators.dedup import TICKS, first_payouts
+from settlekit.operators.ledger import collection_rollup
+from settlekit.schemas import MONEY, ORDER_KEY
+
+
+def _batches(spark: SparkSession, path: str, before: int) -> DataFrame:
+    """Rows of a batch sink's folders with ids below ``before``, with their batch id."""
+    return spark.read.parquet(path).filter(F.col("batch") < before)
 
-TOLERANCE = decimal.Decimal("0.001")
 
 SCAN_STATE = T.StructType(
     [
@@ -112,118 +119,64 @@ def start_return_scans(
     return [q1, q2]
 
 
-def latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Latest emitted row per key across the batch folders of a sink."""
-    df = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-    return (
-        df.groupBy(*key)
-        .agg(F.max_by(F.struct(*[c for c in df.columns if c not in key and c != "batch"]), "batch").alias("r"))
-        .select(*key, "r.*")
-    )
+def latest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Latest emitted row per key across the batches of a sink."""
+    latest = [F.max_by(c, "batch").alias(c) for c in rows.columns if c not in key and c != "batch"]
+    return rows.groupBy(*key).agg(*latest)
 
 
 def registered_scans(spark: SparkSession, out_dir: str) -> DataFrame:
     """Ids currently registered according to the scan stream's sink."""
-    rows = latest_rows(spark, f"{out_dir}/registrations", ["tracking_id"])
+    rows = latest_rows(spark.read.parquet(f"{out_dir}/registrations"), ["tracking_id"])
     return rows.filter(F.col("registered")).select("tracking_id", "first_seq", "first_scanned_at", "repeat_count")
 
 
-PAYOUT_STATE = T.StructType(
-    [
-        T.StructField("kept_return", T.ArrayType(T.BooleanType())),
-        T.StructField("kept_date", T.ArrayType(T.DateType())),
-        T.StructField("kept_net", T.ArrayType(T.DecimalType(18, 4))),
-        T.StructField("original_collected", T.DecimalType(18, 4)),
-        T.StructField("total_collection_fee", T.DecimalType(18, 4)),
-        T.StructField("collected_amount", T.DecimalType(18, 4)),
-        T.StructField("returned_amount", T.DecimalType(18, 4)),
-        T.StructField("transaction_count", T.LongType()),
-        T.StructField("return_count", T.LongType()),
-        T.StructField("last_collection_date", T.DateType()),
-    ]
-)
-ROLLUP_FIELDS = [f for f in PAYOUT_STATE.fields if not f.name.startswith("kept_")]
-ROLLUP_OUT = T.StructType(
-    [T.StructField("snapshot_id", T.LongType()), T.StructField("order_id", T.StringType())] + ROLLUP_FIELDS
-)
-
-
-def _blocked(kept_return, kept_date, kept_net, is_return, date, net) -> bool:
-    if net is None:
-        return False
-    for r, d, n in zip(kept_return, kept_date, kept_net):
-        if r == is_return and n is not None and abs(n - net) < TOLERANCE and (d is None or d == date):
-            return True
-    return False
+ROLLUP_FIELDS = [
+    T.StructField("original_collected", T.DecimalType(18, 4)),
+    T.StructField("total_collection_fee", T.DecimalType(18, 4)),
+    T.StructField("collected_amount", T.DecimalType(18, 4)),
+    T.StructField("returned_amount", T.DecimalType(18, 4)),
+    T.StructField("transaction_count", T.LongType()),
+    T.StructField("return_count", T.LongType()),
+    T.StructField("last_collection_date", T.DateType()),
+]
 
 
-def _na(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
+def _order_totals(kept: DataFrame) -> DataFrame:
+    """Payout totals per order from the rows that :func:`first_payouts` kept."""
+    net = (F.col("tick").cast("decimal(20,0)") * F.lit(decimal.Decimal(1) / TICKS)).cast(MONEY).alias("collected_amount")
+    rows = kept.select("*", net, F.col("day").alias("collection_date"), F.lit(None).cast("string").alias("account_name"))
+    return collection_rollup(rows).select(*ORDER_KEY, *[F.col(f.name).cast(f.dataType) for f in ROLLUP_FIELDS])
 
 
-def _payout_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """De-duplicate one order's new payout rows against every kept row and update its totals."""
-    zero = decimal.Decimal(0)
-    if state.exists:
-        (kr, kd, kn, orig, fee, net_sum, ret, tc, rc, last) = state.get
-        kr, kd, kn = list(kr), list(kd), list(kn)
-    else:
-        kr, kd, kn, orig, fee, net_sum, ret, tc, rc, last = [], [], [], zero, zero, zero, zero, 0, 0, None
-    rows = pd.concat(list(batches)).sort_values("seq")
-    for is_return, date, net, gross, cfee in zip(
-        rows["is_return"], rows["collection_date"], rows["collected_amount"], rows["original_amount"], rows["collection_fee"]
-    ):
-        is_return, date, net = bool(is_return), _na(date), _na(net)
-        if _blocked(kr, kd, kn, is_return, date, net):
-            continue
-        kr.append(is_return)
-        kd.append(date)
-        kn.append(net)
-        if date is not None and (last is None or date > last):
-            last = date
-        if is_return:
-            rc += 1
-            ret += abs(net) if net is not None else zero
-        else:
-            tc += 1
-            orig += _na(gross) or zero
-            fee += _na(cfee) or zero
-            net_sum += net if net is not None else zero
-    state.update((kr, kd, kn, orig, fee, net_sum, ret, tc, rc, last))
-    yield pd.DataFrame(
-        {
-            "snapshot_id": [key[0]],
-            "order_id": [key[1]],
-            "original_collected": [orig],
-            "total_collection_fee": [fee],
-            "collected_amount": [net_sum],
-            "returned_amount": [ret],
-            "transaction_count": [tc],
-            "return_count": [rc],
-            "last_collection_date": [last],
-        }
-    )
+def _payout_sink(out_dir: str, kept_dir: str):
+    """Writes a batch's kept payout rows to ``kept_dir``, then the new totals of their orders to ``out_dir``."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = _batches(spark, kept_dir, batch_id) if batch_id else None
+        kept = first_payouts(batch, ("original_amount", "collection_fee"), earlier)
+        kept.write.mode("overwrite").parquet(f"{kept_dir}/batch={batch_id}")
+        rows = _batches(spark, kept_dir, batch_id + 1)
+        if batch_id:
+            orders = rows.filter(F.col("batch") == batch_id).select(*[F.col(c).alias(f"new_{c}") for c in ORDER_KEY]).distinct()
+            same = [F.col(f"new_{c}").eqNullSafe(F.col(c)) for c in ORDER_KEY]
+            rows = rows.join(orders, same, "left_semi")
+        _order_totals(rows).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-def payout_rollup_changes(payouts: DataFrame) -> DataFrame:
-    """Per-order totals of a payout stream, emitted when they change."""
-    cols = ["snapshot_id", "order_id", "seq", "is_return", "collection_date", "collected_amount", "original_amount", "collection_fee"]
-    return (
-        payouts.select(*cols)
-        .groupBy("snapshot_id", "order_id")
-        .applyInPandasWithState(_payout_update, ROLLUP_OUT, PAYOUT_STATE, "update", GroupStateTimeout.NoTimeout)
-    )
+    return write
 
 
 def start_payout_rollup(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, schema: T.StructType
 ) -> StreamingQuery:
-    """Start the payout stream over Parquet files arriving in ``source``."""
+    """Start the payout stream over Parquet files arriving in ``source``.
+
+    The kept rows, against which later batches are de-duplicated, lie beside the stream's progress in ``checkpoint``.
+    """
     stream = read_stream(spark, source, schema)
     return (
-        payout_rollup_changes(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_sink(out_dir))
+        stream.writeStream.foreachBatch(_payout_sink(out_dir, f"{checkpoint}/kept"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -232,8 +185,7 @@ def start_payout_rollup(
 
 def payout_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-order totals according to the payout stream's sink."""
-    return latest_rows(spark, out_dir, ["snapshot_id", "order_id"])
-
+    return latest_rows(spark.read.parquet(out_dir), ORDER_KEY)
 
 
 def start_inbox_ingest(

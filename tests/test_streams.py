@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from settlekit.operators.dedup import dedup_collections
 from settlekit.operators.ledger import collection_rollup
 from settlekit.operators.returns import register_returns
@@ -66,6 +69,20 @@ def test_payout_stream_restart(spark):
     assert got == want
 
 
+def test_payout_stream_of_many_orders(spark, tmp_path):
+    """Made-up payouts of 300,000 orders, all repeated in a second batch within the tolerance."""
+    fields = {"snapshot_id": "1", "order_id": "string(id)", "original_amount": "2", "collection_fee": "1", "is_return": "false"}
+    begun = time.monotonic()
+    for i, net in enumerate(("1.0000", "1.0005")):
+        values = fields | {"seq": f"id + {i * 300_000}", "collected_amount": net, "collection_date": "date'2026-01-01'"}
+        columns = [F.expr(values.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in COLLECTION_SCHEMA.fields]
+        spark.range(300_000).select(*columns).write.parquet(f"{tmp_path}/src/part{i}")
+        S.start_payout_rollup(spark, f"{tmp_path}/src/part*", f"{tmp_path}/out", f"{tmp_path}/ckpt", COLLECTION_SCHEMA).awaitTermination()
+    totals = S.payout_rollup(spark, f"{tmp_path}/out").agg(F.count("*"), F.sum("collected_amount"), F.max("transaction_count")).first()
+    assert totals == (300_000, D(300_000), 1)
+    assert time.monotonic() - begun < 90
+
+
 def test_streams_read_single_files_and_folders_of_parts(spark, small_dir, tmp_path):
     """Tables written by Spark are folders; both forms give the batch result."""
     for name in ("return_scans", "payouts", "feed_files", "feed_rows", "run_snapshots"):
