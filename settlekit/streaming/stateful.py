@@ -1,7 +1,7 @@
 """Restartable streams: warehouse return scans and running per-order payout totals.
 
-Scans keep per-id state in Spark's state store. A batch of payouts is settled as a
-whole by Spark's joins and aggregations, against what earlier batches left, and written to folders of its own named by batch id.
+Each micro-batch is settled as a whole by Spark's joins and aggregations, against
+what earlier batches left, and written to folders of its own named by batch id.
 Those folders are the streams' state. A replayed batch sees only the folders of
 earlier batches and overwrites its own, so a restart from the checkpoint never
 counts a row twice; the current table is the latest row per key across batches.
@@ -10,18 +10,16 @@ counts a row twice; the current table is the latest row per key across batches.
 from __future__ import annotations
 
 import decimal
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from settlekit.functions.text import strip_ws
 from settlekit.operators.dedup import TICKS, first_payouts
 from settlekit.operators.ledger import collection_rollup
+from settlekit.operators.returns import register_returns
 from settlekit.schemas import MONEY, ORDER_KEY
 
 
@@ -30,60 +28,33 @@ def _batches(spark: SparkSession, path: str, before: int) -> DataFrame:
     return spark.read.parquet(path).filter(F.col("batch") < before)
 
 
-SCAN_STATE = T.StructType(
-    [
-        T.StructField("registered", T.BooleanType()),
-        T.StructField("first_seq", T.LongType()),
-        T.StructField("first_scanned_at", T.TimestampType()),
-        T.StructField("repeat_count", T.LongType()),
-    ]
-)
-SCAN_OUT = T.StructType([T.StructField("tracking_id", T.StringType())] + SCAN_STATE.fields)
-
-
-def _scan_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one micro-batch of scans of one id, in seq order, to its registration state."""
-    if state.exists:
-        registered, first_seq, first_at, repeats = state.get
-    else:
-        registered, first_seq, first_at, repeats = False, None, None, 0
-    rows = pd.concat(list(batches)).sort_values("seq")
-    for seq, at, action in zip(rows["seq"], rows["scanned_at"], rows["action"]):
-        if action == "remove":
-            registered, first_seq, first_at, repeats = False, None, None, 0
-        elif action == "add":
-            if registered:
-                repeats += 1
-            else:
-                registered, first_seq, first_at, repeats = True, int(seq), at, 0
-    state.update((registered, first_seq, first_at, repeats))
-    yield pd.DataFrame(
-        {
-            "tracking_id": [key[0]],
-            "registered": [registered],
-            "first_seq": [first_seq],
-            "first_scanned_at": [first_at],
-            "repeat_count": [repeats],
-        }
-    )
-
+def scan_registrations(scans: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The registration of every id in a batch of scans, continuing the ``earlier`` registrations of such ids.
 
-def return_scan_changes(scans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(changed registrations, rejected blank scans) of a scan stream."""
-    trimmed = scans.withColumn("tracking_id", strip_ws("tracking_id"))
-    rejected = trimmed.filter(F.col("tracking_id") == "")
-    changes = (
-        trimmed.filter(F.col("tracking_id") != "")
-        .select("tracking_id", "seq", "scanned_at", "action")
-        .groupBy("tracking_id")
-        .applyInPandasWithState(_scan_update, SCAN_OUT, SCAN_STATE, "update", GroupStateTimeout.NoTimeout)
+    A remove ends what was registered before it, so only ids without one in this batch keep their first scan.
+    """
+    valid = scans.withColumn("tracking_id", strip_ws("tracking_id")).filter(F.col("tracking_id") != "")
+    ids = valid.groupBy("tracking_id").agg(F.coalesce(F.max(F.col("action") == "remove"), F.lit(False)).alias("removed"))
+    new = register_returns(scans).registered.drop("notes")
+    found = ids.join(new, "tracking_id", "left")
+    added = F.col("first_seq").isNotNull()
+    repeats = F.coalesce("repeat_count", F.lit(0))
+    if earlier is None:
+        return found.select("tracking_id", added.alias("registered"), "first_seq", "first_scanned_at", repeats.alias("repeat_count"))
+    old = earlier.filter("registered").select("tracking_id", *[F.col(c).alias(f"old_{c}") for c in new.columns if c != "tracking_id"])
+    goes_on = F.col("old_first_seq").isNotNull() & ~F.col("removed")
+    return found.join(old, "tracking_id", "left").select(
+        "tracking_id",
+        (goes_on | added).alias("registered"),
+        *[F.when(goes_on, F.col(f"old_{c}")).otherwise(F.col(c)).alias(c) for c in ("first_seq", "first_scanned_at")],
+        F.when(goes_on, F.col("old_repeat_count") + F.when(added, repeats + 1).otherwise(0)).otherwise(repeats).alias("repeat_count"),
     )
-    return changes, rejected
 
 
-def _batch_sink(out_dir: str):
+def _scan_sink(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        earlier = latest_rows(_batches(batch.sparkSession, out_dir, batch_id), ["tracking_id"]) if batch_id else None
+        scan_registrations(batch, earlier).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     return write
 
@@ -101,10 +72,9 @@ def start_return_scans(
 ) -> list[StreamingQuery]:
     """Start the scan stream over Parquet files arriving in ``source``; runs until the files present are processed."""
     stream = read_stream(spark, source, schema)
-    changes, rejected = return_scan_changes(stream)
+    rejected = stream.withColumn("tracking_id", strip_ws("tracking_id")).filter(F.col("tracking_id") == "")
     q1 = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(_batch_sink(f"{out_dir}/registrations"))
+        stream.writeStream.foreachBatch(_scan_sink(f"{out_dir}/registrations"))
         .option("checkpointLocation", f"{checkpoint}/registrations")
         .trigger(availableNow=True)
         .start()

@@ -83,6 +83,21 @@ def test_payout_stream_of_many_orders(spark, tmp_path):
     assert time.monotonic() - begun < 90
 
 
+def test_scan_stream_of_many_ids(spark, tmp_path):
+    """Made-up scans of 300,000 ids, scanned again in a second batch."""
+    begun = time.monotonic()
+    for i in range(2):
+        scans = spark.range(300_000).selectExpr(
+            f"id + {i * 300_000} AS seq", "string(id) AS tracking_id", "timestamp'2026-01-01' AS scanned_at", "'add' AS action", "'' AS notes"
+        )
+        scans.write.parquet(f"{tmp_path}/src/part{i}")
+        for q in S.start_return_scans(spark, f"{tmp_path}/src/part*", f"{tmp_path}/out", f"{tmp_path}/ckpt", scans.schema):
+            q.awaitTermination()
+    found = S.registered_scans(spark, f"{tmp_path}/out").agg(F.count("*"), F.max("first_seq"), F.min("repeat_count")).first()
+    assert found == (300_000, 299_999, 1)
+    assert time.monotonic() - begun < 90
+
+
 def test_streams_read_single_files_and_folders_of_parts(spark, small_dir, tmp_path):
     """Tables written by Spark are folders; both forms give the batch result."""
     for name in ("return_scans", "payouts", "feed_files", "feed_rows", "run_snapshots"):
