@@ -38,7 +38,7 @@ def weekly_settlement_run(spark: SparkSession, tables_dir: str, out_dir: str | N
     catalogue = persisted(upsert_costs(costs))
     orders = with_country(dedup_orders(box.orders), read_table(spark, tables_dir, "seller_accounts"))
     orders = persisted(apply_sku_costs(orders, catalogue))
-    recosted = apply_recost(orders, recost_orders(orders, catalogue))
+    recosted = persisted(apply_recost(orders, recost_orders(orders, catalogue)))
     led = persisted(reconcile(recosted, collections, registered_scans(spark, tables_dir)))
     W.write_dataset(snapshots, f"{base}/snapshots")
     W.write_snapshot(recosted, f"{base}/orders")

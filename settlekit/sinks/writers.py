@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from settlekit.session import scratch_path
+
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -79,5 +81,16 @@ def partition_schema(df: DataFrame, partition_cols: list[str]) -> T.StructType:
     return T.StructType(fields + parts)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, worked out once into a new folder of the shared scratch space and read back from there.
+
+    Unlike with a checkpoint, later steps read only the columns they use, and Spark plans their
+    joins by the true size: a small table is then joined without moving the rows of the large one.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_dataset(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)

@@ -7,6 +7,7 @@ import hashlib
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from settlekit.plans import inbox as jobs
 from settlekit.sources import feeds
@@ -73,3 +74,12 @@ def test_ingest_equals_the_separate_feeds(spark, small_dir):
     box = jobs.ingest_inbox_frames(files, rows, 61, dt.date(2026, 12, 28))
     apart = [job(spark, small_dir).count() for job in (jobs.noon_orders, jobs.trendyol_orders, jobs.amazon_orders, jobs.salla_orders, jobs.website_orders)]
     assert box.orders.count() == sum(apart)
+
+
+def test_lines_of_one_large_export_are_shared_out(spark):
+    # One made-up export that arrives in a single partition.
+    rows = spark.range(0, 50_000, 1, 1).select(F.lit(1).cast("long").alias("file_id"), F.col("id").cast("int").alias("row_no"), F.array(F.col("id").cast("string")).alias("cells"))
+    context = spark.createDataFrame([(1, "Noon", None)], "file_id long, order_feed string, settlement_feed string")
+    lines = jobs._lines_by_feed(rows, context)
+    sizes = [r["count"] for r in lines.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) <= jobs.LINES_PER_FILE
