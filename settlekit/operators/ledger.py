@@ -19,6 +19,24 @@ STATUS_TOLERANCE = "0.1"
 # Store status fragments that mark an order as cancelled or returned.
 CANCELLED_MARKERS = ("ملغي", "مسترجع", "canceled", "cancelled")
 
+# What the ledger reads of an order.
+ORDER_COLUMNS = [
+    *ORDER_KEY,
+    "platform",
+    "account_name",
+    "order_date",
+    "week_number",
+    "price",
+    "cost",
+    "shipping",
+    "commission",
+    "tax",
+    "items_summary",
+    "payment_method",
+    "salla_status",
+    "tracking_number",
+]
+
 LEDGER_COLUMNS = [
     "snapshot_id",
     "order_id",

@@ -14,7 +14,7 @@ from settlekit.operators import snapshots as S
 from settlekit.operators.costing import apply_recost, recost_orders
 from settlekit.operators.dedup import dedup_collections, dedup_orders
 from settlekit.operators.localise import localise_ledger, localise_summary
-from settlekit.operators.ledger import LEDGER_COLUMNS, overdue_orders, pending_orders, reconcile, returned_orders
+from settlekit.operators.ledger import LEDGER_COLUMNS, ORDER_COLUMNS, overdue_orders, pending_orders, reconcile, returned_orders
 from settlekit.operators.ranking import group_position
 from settlekit.plans.base import (
     catalogue,
@@ -85,9 +85,12 @@ def save_report_kpis(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def _recosted_kpis(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Recost the chosen snapshots' orders and rebuild their ledger and KPI rows."""
+    """Recost the chosen snapshots' orders and rebuild their ledger and KPI rows.
+
+    The kept orders are stored, since recosting and the ledger read them several times.
+    """
     of_chosen = lambda name: read_table(spark, tables_dir, name).join(chosen, "snapshot_id", "left_semi")
-    orders = dedup_orders(of_chosen("shop_orders"))
+    orders = W.stored(dedup_orders(of_chosen("shop_orders")).select(*ORDER_COLUMNS), "chosen-orders")
     recosted = apply_recost(orders, recost_orders(orders, catalogue(spark, tables_dir)))
     led = reconcile(recosted, dedup_collections(of_chosen("payouts")), registered_scans(spark, tables_dir))
     runs = read_table(spark, tables_dir, "run_snapshots")

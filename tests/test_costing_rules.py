@@ -88,3 +88,10 @@ def test_frequent_beginnings_fill_no_task(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(counts) == 20000 and len(counts) == 8 and max(counts) < 5000
+
+
+def test_item_lists_are_read_once_for_all_tiers(spark, catalogue):
+    names = spark.range(3).select(F.format_string("item %d", "id").alias("name"))
+    priced = costing.match_item_costs(names, catalogue)
+    assert "Range (" not in priced._jdf.queryExecution().optimizedPlan().toString()
+    assert priced.count() == 3
